@@ -19,6 +19,9 @@ from reviewlab.session import spread
 KEY = "review_id"
 VERSION = "crawled_at"
 
+# Columns of a curated rated review, in table order.
+CURATED_COLUMNS = ["review_id", "restaurant_id", "user_id", "rating", "text", "posted_at", "crawled_at"]
+
 ACCEPTED = "accepted"
 SUPERSEDED = "superseded"
 BAD_RATING = "bad_rating"

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from reviewlab.operators import features as feat
 from reviewlab.operators import metrics as met
+from reviewlab.operators import naive_bayes as nbf
 
 # Seed of every randomized fit.
 MODEL_SEED = 100
-# Fits of one search that run concurrently as separate Spark jobs.
-DEFAULT_PARALLELISM = 4
+# Fits of one search that run concurrently as separate Spark jobs: the ten
+# folds and the refit at once. Lower it where the cluster cannot hold that
+# many copies of a fit's training rows.
+DEFAULT_PARALLELISM = 11
 
 
 def lr_estimator(max_iter: int = 20) -> LogisticRegression:
@@ -165,6 +168,8 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
         return fit_recipe(recipe, docs.where(F.col(fold_col) != f), vocabs.get(f, []), labels, key)
 
     fold_ids = list(range(n_folds))
+    if recipe.name == NB.name and recipe.make is nb_estimator:
+        return _nb_cross_validate(docs, labels, fold_ids, sizes, vocabs, key, fold_col, parallelism)
     fitted = run_parallel([lambda f=f: fit_fold(f) for f in fold_ids]
                           + [lambda: fit_recipe(recipe, docs, vocabs.get(feat.ALL_ROWS, []), labels, key)],
                           parallelism)
@@ -184,6 +189,29 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
     return CVResult(recipe.name, folds, _mean(s for *_, s in folds), training, refit, n_rows)
 
 
+def _nb_cross_validate(docs: DataFrame, labels: list[str], fold_ids: list[int], sizes: dict[int, int],
+                       vocabs: dict[int, list[str]], key: str, fold_col: str, parallelism: int) -> CVResult:
+    """Naive Bayes cross-validation from one aggregation, with the refit model fitted alongside."""
+    n_rows = sum(sizes.values())
+    label_values = [float(i) for i in range(len(labels))]
+    n_labels = max(len(labels), 2)
+
+    def scores():
+        table, priors = nbf.fold_parameters(docs, vocabs, n_labels, fold_col=fold_col)
+        n_params = sum(len(v) for v in vocabs.values()) * n_labels
+        preds = nbf.fold_predictions(docs, table, priors, n_labels, n_params, key, fold_col)
+        return met.grouped_counts(preds, "fold", "true_label", "prediction")
+
+    counts, refit = run_parallel(
+        [scores, lambda: fit_recipe(NB, docs, vocabs.get(feat.ALL_ROWS, []), labels, key)], parallelism)
+    folds = []
+    for f in fold_ids:
+        score = met.balanced_accuracy(counts.get(f, {}), label_values) if sizes.get(f, 0) else None
+        folds.append((f, n_rows - sizes.get(f, 0), sizes.get(f, 0), score))
+    training = met.balanced_accuracy(counts.get(feat.ALL_ROWS, {}), label_values)
+    return CVResult(NB.name, folds, _mean(s for *_, s in folds), training, refit, n_rows)
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep prepared rows for iterative fits; recomputed from the scan if an executor is lost."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

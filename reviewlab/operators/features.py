@@ -96,32 +96,50 @@ def build_vocabulary(docs: DataFrame, vocab_size: int, min_df: int, tokens_col:
 
 
 ALL_ROWS = -1
+EMPTY_VOCABULARY_TERM = "\u0000"
 
 
-def fold_vocabularies(docs: DataFrame, vocab_size: int, min_df: int, n_folds: int,
-                      fold_col: str = "bucket", tokens_col: str = "tokens") -> DataFrame:
-    """Every fold's training vocabulary, plus that of all rows, in one aggregation.
+def bucket_term_stats(docs: DataFrame, fold_col: str = "bucket", tokens_col: str = "tokens") -> DataFrame:
+    """``(term, df_all, tc_all, df_0.., tc_0..)``: per-term totals and per-bucket shares, one row per term.
 
-    Statistics are gathered once per (bucket, term); a fold's training
-    statistics are the totals minus its own bucket's. Returns
-    ``(fold, rank, term, doc_freq, total_count)`` with ``fold = -1`` for the
-    vocabulary of all rows. Each fold keeps at most ``vocab_size`` terms.
+    Computed once, this serves the fold vocabularies of every vocabulary setting.
     """
     per_bucket = term_stats(docs, tokens_col, [fold_col])
-    wide = per_bucket.groupBy("term").agg(
+    n_folds = N_FOLDS
+    return per_bucket.groupBy("term").agg(
         F.sum("doc_freq").alias("df_all"), F.sum("total_count").alias("tc_all"),
         *[F.sum(F.when(F.col(fold_col) == f, F.col("doc_freq")).otherwise(0)).alias(f"df_{f}")
           for f in range(n_folds)],
         *[F.sum(F.when(F.col(fold_col) == f, F.col("total_count")).otherwise(0)).alias(f"tc_{f}")
           for f in range(n_folds)],
     )
+
+
+N_FOLDS = 10
+
+
+def fold_vocabularies(docs: DataFrame, vocab_size: int, min_df: int, n_folds: int = N_FOLDS,
+                      fold_col: str = "bucket", tokens_col: str = "tokens", wide: DataFrame | None = None) -> DataFrame:
+    """Every fold's training vocabulary, plus that of all rows, in one aggregation.
+
+    Statistics are gathered once per (bucket, term); a fold's training
+    statistics are the totals minus its own bucket's. Returns
+    ``(fold, rank, term, doc_freq, total_count)`` with ``fold = -1`` for the
+    vocabulary of all rows. Each fold keeps at most ``vocab_size`` terms.
+    Terms below ``min_df`` over all rows cannot pass it in any fold and are
+    dropped before the per-fold rows are made. ``wide`` may hold
+    precomputed ``bucket_term_stats``.
+    """
+    if n_folds != N_FOLDS:
+        raise ValueError(f"fold vocabularies are built for {N_FOLDS} buckets")
+    wide = wide if wide is not None else bucket_term_stats(docs, fold_col, tokens_col)
     per_fold = F.array(
         F.struct(F.lit(ALL_ROWS).alias("fold"), F.col("df_all").alias("doc_freq"),
                  F.col("tc_all").alias("total_count")),
         *[F.struct(F.lit(f).alias("fold"), (F.col("df_all") - F.col(f"df_{f}")).alias("doc_freq"),
                    (F.col("tc_all") - F.col(f"tc_{f}")).alias("total_count")) for f in range(n_folds)],
     )
-    long = wide.select("term", F.explode(per_fold).alias("s")).select(
+    long = wide.where(F.col("df_all") >= min_df).select("term", F.explode(per_fold).alias("s")).select(
         F.col("s.fold").alias("fold"), "term", F.col("s.doc_freq").cast("bigint").alias("doc_freq"),
         F.col("s.total_count").cast("bigint").alias("total_count"))
     order = Window.partitionBy("fold").orderBy(F.desc("total_count"), F.asc("term"))
@@ -144,8 +162,8 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
 def count_vectorizer(terms: list[str], input_col: str = "tokens", output_col: str = "features") -> CountVectorizerModel:
     """A vectorizer over a fixed vocabulary; term ``i`` of ``terms`` is feature ``i``."""
     if not terms:
-        # An empty vocabulary still yields zero-length vectors for every row.
-        terms = ["\u0000"]
+        # An empty vocabulary becomes one term that never occurs: every vector is zero.
+        terms = [EMPTY_VOCABULARY_TERM]
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 

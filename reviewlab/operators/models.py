@@ -22,12 +22,13 @@ from reviewlab.operators import features as feat
 from reviewlab.operators import metrics as met
 from reviewlab.operators import naive_bayes as nbf
 
+EMPTY_VOCABULARY_TERM = feat.EMPTY_VOCABULARY_TERM
 # Seed of every randomized fit.
 MODEL_SEED = 100
-# Fits of one search that run concurrently as separate Spark jobs: the ten
-# folds and the refit at once. Lower it where the cluster cannot hold that
-# many copies of a fit's training rows.
-DEFAULT_PARALLELISM = 11
+# Fits of one search that run concurrently as separate Spark jobs. More
+# concurrent fits keep more copies of training rows cached at once; four
+# measured fastest on eight cores.
+DEFAULT_PARALLELISM = 4
 
 
 def lr_estimator(max_iter: int = 20) -> LogisticRegression:
@@ -103,10 +104,16 @@ def fit_recipe(recipe: Recipe, train: DataFrame, terms: list[str], labels: list[
                key: str = "review_id", tokens_col: str = "tokens", estimator=None) -> FittedModel:
     """Vectorize ``train`` over ``terms`` and fit the recipe's classifier on ``label_idx``."""
     vec = feat.count_vectorizer(terms, tokens_col, "features").transform(train)
-    if recipe.ordered_input:
-        vec = layout_by_key(vec, key)
     est = estimator if estimator is not None else recipe.estimator()
-    model = est.fit(vec.select(key, "features", "label_idx"))
+    if recipe.ordered_input:
+        model = est.fit(layout_by_key(vec, key).select(key, "features", "label_idx"))
+        return FittedModel(recipe, terms, labels, model, tokens_col)
+    # Iterative fits read their rows several times: vectorize once into a cache.
+    rows = persist(vec.select(key, "features", "label_idx"))
+    try:
+        model = est.fit(rows)
+    finally:
+        rows.unpersist()
     return FittedModel(recipe, terms, labels, model, tokens_col)
 
 
@@ -162,24 +169,24 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
     n_rows = sum(sizes.values())
     label_values = [float(i) for i in range(len(labels))]
 
+    fold_ids = list(range(n_folds))
+    if recipe.name == NB.name and recipe.make is nb_estimator:
+        return _nb_cross_validate(docs, labels, fold_ids, sizes, vocabs, key, fold_col, parallelism)
+
     def fit_fold(f: int) -> FittedModel | None:
         if n_rows - sizes.get(f, 0) == 0:
             return None
         return fit_recipe(recipe, docs.where(F.col(fold_col) != f), vocabs.get(f, []), labels, key)
 
-    fold_ids = list(range(n_folds))
-    if recipe.name == NB.name and recipe.make is nb_estimator:
-        return _nb_cross_validate(docs, labels, fold_ids, sizes, vocabs, key, fold_col, parallelism)
     fitted = run_parallel([lambda f=f: fit_fold(f) for f in fold_ids]
                           + [lambda: fit_recipe(recipe, docs, vocabs.get(feat.ALL_ROWS, []), labels, key)],
                           parallelism)
     fold_models, refit = fitted[:-1], fitted[-1]
-    parts = [m.transform(docs.where(F.col(fold_col) == f)).select(F.lit(f).alias("__fold"), "label_idx", "prediction")
-             for f, m in zip(fold_ids, fold_models) if m is not None]
-    train_pred = refit.transform(docs).select(F.lit(-1).alias("__fold"), "label_idx", "prediction")
-    allp = train_pred
-    for p in parts:
-        allp = allp.unionByName(p)
+    allp = refit.transform(docs).select(F.lit(-1).alias("__fold"), "label_idx", "prediction")
+    for f, m in zip(fold_ids, fold_models):
+        if m is not None:
+            part = m.transform(docs.where(F.col(fold_col) == f))
+            allp = allp.unionByName(part.select(F.lit(f).alias("__fold"), "label_idx", "prediction"))
     counts = met.grouped_counts(allp, "__fold", "label_idx", "prediction")
     folds = []
     for f in fold_ids:

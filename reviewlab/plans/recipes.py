@@ -88,10 +88,14 @@ def compare_recipes(docs: DataFrame, labels: list[str], n_folds: int = 10,
     vocabularies; the three searches run one after another, each with its
     fits in parallel.
     """
-    vocab_lr_nb = feat.collect_fold_vocabularies(
-        feat.fold_vocabularies(docs, mdl.LR.vocab_size, mdl.LR.min_df, n_folds))
-    vocab_rf = feat.collect_fold_vocabularies(
-        feat.fold_vocabularies(docs, mdl.RF.vocab_size, mdl.RF.min_df, n_folds))
+    wide = feat.bucket_term_stats(docs).persist()
+    try:
+        vocab_lr_nb = feat.collect_fold_vocabularies(
+            feat.fold_vocabularies(docs, mdl.LR.vocab_size, mdl.LR.min_df, n_folds, wide=wide))
+        vocab_rf = feat.collect_fold_vocabularies(
+            feat.fold_vocabularies(docs, mdl.RF.vocab_size, mdl.RF.min_df, n_folds, wide=wide))
+    finally:
+        wide.unpersist()
     results = [
         mdl.cross_validate(docs, mdl.LR, labels, n_folds, vocabs=vocab_lr_nb),
         mdl.cross_validate(docs, mdl.RF, labels, n_folds, vocabs=vocab_rf),

@@ -56,13 +56,14 @@ def decode_labels(labels: list[str], index_col: str | Column = "prediction") ->
 
 
 def _term_rows(docs: DataFrame, tokens_col: str, group_cols: list[str]) -> DataFrame:
-    """One row per token occurrence and one per distinct token of each document."""
+    """One row per token occurrence and one per distinct token of each document, from one pass."""
     g = [F.col(c) for c in group_cols]
-    occurrences = docs.select(*g, F.explode(tokens_col).alias("term"),
-                              F.lit(1).alias("occ"), F.lit(0).alias("doc"))
-    distinct = docs.select(*g, F.explode(F.array_distinct(F.col(tokens_col))).alias("term"),
-                           F.lit(0).alias("occ"), F.lit(1).alias("doc"))
-    return occurrences.unionByName(distinct)
+    tokens = F.col(tokens_col)
+    rows = F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct(tokens),
+                    lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    return docs.select(*g, F.explode(rows).alias("r")).select(*g, "r.term", "r.occ", "r.doc")
 
 
 def term_stats(docs: DataFrame, tokens_col: str = "tokens", group_cols: list[str] | None = None) -> DataFrame:

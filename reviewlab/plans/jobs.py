@@ -44,8 +44,8 @@ def classify_tables(rated: DataFrame, unrated: DataFrame, output_path: str, n_fo
     with rc.training_set(rated) as (docs, labels):
         results, winner = rc.compare_recipes(docs, labels, n_folds, select_by)
         fitted = next(r.model for r in results if r.recipe == winner)
-        distinct = rv.with_tokens(spread(rv.latest_per_key(unrated.select("review_id", "text", "crawled_at")),
-                                         "review_id"))
+        distinct = rv.with_tokens(rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at"),
+                                                            "review_id")))
         out = _predict_labels(fitted, distinct, ["review_id"]).withColumn("model", F.lit(winner))
         out.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
@@ -191,7 +191,7 @@ class IncrementalScorer:
     def run(self, rated: DataFrame, unrated: DataFrame) -> int:
         """Score unrated review ids not yet in the table; returns how many were added."""
         fitted = self.model(rated)
-        todo = rv.latest_per_key(unrated.select("review_id", "text", "crawled_at"))
+        todo = rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at"), "review_id"))
         done = self.scored_ids()
         if done is not None:
             todo = todo.join(done, "review_id", "left_anti")

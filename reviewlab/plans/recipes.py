@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewlab.operators import features as feat
 from reviewlab.operators import metrics as met
 from reviewlab.operators import models as mdl
+from reviewlab.session import spread
 from reviewlab.sources import reviews as rv
 
 HOLDOUT_10 = [9]
@@ -328,7 +329,7 @@ def score_unrated_distinct(rated: DataFrame, unrated: DataFrame,
     extra = extra or []
     with training_set(rated) as (docs, labels):
         fitted = fit_sentiment_nb(docs, labels)
-        distinct = rv.latest_per_key(unrated.select("review_id", "text", *extra, "crawled_at"))
+        distinct = rv.latest_per_key(spread(unrated.select("review_id", "text", *extra, "crawled_at"), "review_id"))
         prepared = rv.with_tokens(distinct)
         out = score_with_nb(fitted, prepared, ["review_id", *extra])
         return _materialize(out), labels

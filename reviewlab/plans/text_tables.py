@@ -88,12 +88,12 @@ def prepared_unlabeled(spark: SparkSession, base: str) -> DataFrame:
 
 def _training_rows(spark: SparkSession, base: str) -> DataFrame:
     """Current valid rated reviews with their tokens, star rating and split bucket."""
-    rows = spread(rv.training_reviews(tb.rated_reviews(spark, base), ["review_id", "rating", "text"]), "review_id")
+    rows = rv.training_reviews(tb.rated_reviews(spark, base), ["review_id", "rating", "text"])
     return rv.with_tokens(rows).select("review_id", "rating", "tokens", hash_bucket("review_id").alias("bucket"))
 
 
 def label_indexes(spark: SparkSession, base: str) -> DataFrame:
-    rows = spread(rv.training_reviews(tb.rated_reviews(spark, base), ["review_id", "rating"]), "review_id")
+    rows = rv.training_reviews(tb.rated_reviews(spark, base), ["review_id", "rating"])
     sentiment = feat.label_index(rows.select(binarize_rating("rating").alias("label")), "label")
     stars = feat.label_index(rows.select(F.col("rating").alias("label")), "label")
     return (sentiment.select(F.lit("sentiment").alias("label_set"), "*")
@@ -182,7 +182,7 @@ def corpus_tfidf(spark: SparkSession, base: str, num_features: int = CORPUS_HASH
     ``(review_id, bucket, tf, weight)``; the document-frequency table has at
     most ``num_features`` rows and is broadcast to weight the counts.
     """
-    current = spread(rv.current_reviews(tb.rated_reviews(spark, base), ["review_id", "text"]), "review_id")
+    current = rv.current_reviews(tb.rated_reviews(spark, base), ["review_id", "text"])
     cleaned = current.select("review_id", tx.clean_text("text").alias("cleaned"))
     docs = tx.tokenize_whitespace(cleaned, "cleaned", "tokens").select("review_id", "tokens")
     hashed = feat.hashed_counts_long(docs, num_features).checkpoint(eager=True)

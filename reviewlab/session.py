@@ -31,7 +31,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     A table stored as one large row group is read by one task; text work on
     it would then run serially. Large inputs already arrive in many
-    partitions and are left alone, so this adds no shuffle at scale.
+    partitions and are left alone, so this adds no shuffle at scale. Use it
+    on scans only (counting the partitions of a plan with a shuffle would
+    run that shuffle). Partitioning by the key that a later aggregation
+    groups on lets that aggregation reuse this shuffle.
     """
     target = spark_parallelism(df.sparkSession)
     if df.rdd.getNumPartitions() >= target:

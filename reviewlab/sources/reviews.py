@@ -41,11 +41,15 @@ def latest_per_key(df: DataFrame, key: str = KEY, order: str = VERSION) -> DataF
 
 
 def current_reviews(rated: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The current version of every rated review, whatever its rating."""
+    """The current version of every rated review, whatever its rating.
+
+    The scan is spread by ``review_id`` when it arrives in too few
+    partitions; the per-review aggregation then reuses that partitioning.
+    """
     cols = columns or rated.columns
     if VERSION not in cols:
         cols = [*cols, VERSION]
-    return latest_per_key(rated.select(*cols))
+    return latest_per_key(spread(rated.select(*cols), KEY))
 
 
 def training_reviews(rated: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ def prepare_labeled(rated: DataFrame, extra_stop_words=None) -> DataFrame:
 
     Invalid ratings pass through ``binarize_rating`` unchanged, null stays null.
     """
-    current = spread(current_reviews(rated, [KEY, "rating", "text"]), KEY)
+    current = current_reviews(rated, [KEY, "rating", "text"])
     out = with_tokens(current, extra_stop_words=extra_stop_words)
     return out.select(KEY, "tokens", binarize_rating("rating").alias("sentiment"))
 
@@ -87,7 +91,7 @@ def training_documents(rated: DataFrame, label: str = "sentiment", extra_stop_wo
     ``"sentiment"`` (binary) or ``"stars"`` (the rating itself); ``bucket``
     is the reproducible split bucket of the review id.
     """
-    rows = spread(training_reviews(rated, [KEY, "rating", "text"]), KEY)
+    rows = training_reviews(rated, [KEY, "rating", "text"])
     lab = binarize_rating("rating") if label == "sentiment" else F.col("rating")
     out = with_tokens(rows, extra_stop_words=extra_stop_words)
     return out.select(KEY, "text", "tokens", lab.alias("label"), hash_bucket(KEY).alias("bucket"))

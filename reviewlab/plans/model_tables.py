@@ -108,6 +108,14 @@ def nb_holdout_metrics(spark: SparkSession, base: str) -> DataFrame:
     return rc.holdout_metric_table(_rated(spark, base))
 
 
+def nb_term_polarity(spark: SparkSession, base: str) -> DataFrame:
+    return rc.term_polarity(_rated(spark, base))
+
+
+def misclassified_holdout_reviews(spark: SparkSession, base: str) -> DataFrame:
+    return rc.misclassified_holdout(_rated(spark, base))
+
+
 def _all_prepared_tokens(spark: SparkSession, base: str) -> DataFrame:
     labeled = rv.prepare_labeled(_rated(spark, base)).select("tokens")
     unlabeled = rv.prepare_unlabeled(_unrated(spark, base)).select("tokens")

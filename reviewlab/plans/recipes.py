@@ -405,3 +405,44 @@ def holdout_metric_table(rated: DataFrame) -> DataFrame:
             ("accuracy", acc),
             ("error", None if acc is None else 1.0 - acc)]
     return spark.createDataFrame(rows, "metric string, value double")
+
+
+# ---------------------------------------------------------------- model inspection
+
+def term_polarity(rated: DataFrame) -> DataFrame:
+    """``(term, log_ratio, n_positive, n_negative)`` for every term of the NB vocabulary.
+
+    ``log_ratio`` is the positive minus the negative term log-likelihood of
+    NB fitted on all valid rows: above zero a term pushes a review towards
+    positive. ``n_positive`` and ``n_negative`` count the term's
+    occurrences in positive and negative reviews (one partially aggregated
+    pass over exploded tokens joined to the broadcast, vocabulary-bounded
+    term list).
+    """
+    spark = rated.sparkSession
+    with training_set(rated) as (docs, labels):
+        terms = _train_vocab(docs, mdl.NB)
+        fitted = mdl.fit_recipe(mdl.NB, docs, terms, labels)
+        theta = fitted.model.theta.toArray()
+        pos, neg = labels.index(POSITIVE), labels.index(NEGATIVE)
+        ratios = spark.createDataFrame([(t, float(theta[pos, j] - theta[neg, j])) for j, t in enumerate(terms)],
+                                       "term string, log_ratio double")
+        occ = docs.select(F.col("label"), F.explode("tokens").alias("term")).join(
+            F.broadcast(ratios.select("term")), "term").groupBy("term").agg(
+            F.sum((F.col("label") == POSITIVE).cast("long")).alias("n_positive"),
+            F.sum((F.col("label") == NEGATIVE).cast("long")).alias("n_negative"))
+        out = ratios.join(occ, "term", "left").select(
+            "term", "log_ratio", F.coalesce("n_positive", F.lit(0)).alias("n_positive"),
+            F.coalesce("n_negative", F.lit(0)).alias("n_negative"))
+        return _materialize(out)
+
+
+def misclassified_holdout(rated: DataFrame) -> DataFrame:
+    """Holdout reviews whose NB prediction disagrees with their stars, with the text for reading."""
+    with training_set(rated) as (docs, labels):
+        train, test = _split(docs, HOLDOUT_10)
+        fitted = mdl.fit_recipe(mdl.NB, train, _train_vocab(train, mdl.NB), labels)
+        out = score_with_nb(fitted, test, ["review_id", "label", "text"]).where(
+            F.col("predicted_label") != F.col("label")).select(
+            "review_id", F.col("label").alias("true_label"), "predicted_label", "margin", "text")
+        return _materialize(out)

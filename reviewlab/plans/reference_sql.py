@@ -293,3 +293,17 @@ NB_CROSS_VALIDATION = (
     "h AS (SELECT rows.label AS true_label, predicted_label FROM rows JOIN scored_l USING (rid)) "
     f"SELECT (SELECT count(*) FROM ({TRAINING_DOCS})) AS n_rows, (SELECT avg(balanced_accuracy) FROM folds) "
     f"AS cv_score, ({_RECALL.format(l='0')} + {_RECALL.format(l='1')}) / 2 AS training_score FROM h")
+
+TERM_POLARITY = (
+    f"WITH {_nb_model(f'SELECT * FROM ({TRAINING_DOCS})')}, "
+    "r AS (SELECT term, sum(CASE WHEN label = '1' THEN ll ELSE -ll END) AS log_ratio FROM theta GROUP BY term), "
+    "o AS (SELECT term, count(*) FILTER (WHERE label = '1') AS n_positive, "
+    "count(*) FILTER (WHERE label = '0') AS n_negative FROM occ GROUP BY term) "
+    "SELECT r.term, r.log_ratio, coalesce(o.n_positive, 0) AS n_positive, coalesce(o.n_negative, 0) AS n_negative "
+    "FROM r LEFT JOIN o USING (term)")
+
+MISCLASSIFIED_HOLDOUT = (
+    f"WITH {_nb_model(f'SELECT * FROM ({TRAINING_DOCS}) WHERE bucket <> 9')}, "
+    f"{_nb_scores(f'SELECT review_id AS rid, review_id, label, text, tokens FROM ({TRAINING_DOCS}) WHERE bucket = 9')} "
+    "SELECT rows.review_id, rows.label AS true_label, predicted_label, margin, rows.text "
+    "FROM rows JOIN scored_l USING (rid) WHERE predicted_label <> rows.label")

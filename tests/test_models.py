@@ -77,3 +77,25 @@ def test_forest_is_reproducible_across_input_partitionings(spark, medium):
         pa = {r["review_id"]: r["prediction"] for r in a.transform(docs).select("review_id", "prediction").collect()}
         pb = {r["review_id"]: r["prediction"] for r in b.transform(docs).select("review_id", "prediction").collect()}
         assert pa == pb
+
+
+def test_logistic_regression_objective_near_optimum(spark, medium):
+    from reviewlab.plans import recipes as rc
+    from reviewlab.sources import tables as tb
+    with rc.training_set(tb.rated_reviews(spark, medium)) as (docs, labels):
+        terms = feat.vocabulary_terms(feat.build_vocabulary(docs, 10000, 5))
+        short = mdl.fit_recipe(mdl.LR, docs, terms, labels)
+        long = mdl.fit_recipe(mdl.LR, docs, terms, labels, estimator=mdl.lr_estimator(300).setFeaturesCol(
+            "features").setLabelCol("label_idx"))
+        rows = feat.count_vectorizer(terms).transform(docs).select("features", "label_idx").collect()
+    x = np.array([r["features"].toArray() for r in rows])
+    y = np.array([r["label_idx"] for r in rows])
+    sd = x.std(axis=0, ddof=1)
+
+    def objective(m):
+        w, b = m.model.coefficients.toArray(), m.model.intercept
+        z = x @ w + b
+        loss = np.mean(np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0) - y * z)
+        return loss + 0.3 / 2 * np.sum((w * sd) ** 2)
+
+    assert objective(short) <= objective(long) * 1.01

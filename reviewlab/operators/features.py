@@ -121,31 +121,42 @@ N_FOLDS = 10
 
 def fold_vocabularies(docs: DataFrame, vocab_size: int, min_df: int, n_folds: int = N_FOLDS,
                       fold_col: str = "bucket", tokens_col: str = "tokens", wide: DataFrame | None = None) -> DataFrame:
-    """Every fold's training vocabulary, plus that of all rows, in one aggregation.
+    """Every fold's training vocabulary, plus that of all rows, from one set of term statistics.
 
     Statistics are gathered once per (bucket, term); a fold's training
     statistics are the totals minus its own bucket's. Returns
     ``(fold, rank, term, doc_freq, total_count)`` with ``fold = -1`` for the
-    vocabulary of all rows. Each fold keeps at most ``vocab_size`` terms.
-    Terms below ``min_df`` over all rows cannot pass it in any fold and are
-    dropped before the per-fold rows are made. ``wide`` may hold
-    precomputed ``bucket_term_stats``.
+    vocabulary of all rows. Each fold's top-k is a bounded heap per task, so
+    no task ever holds more than ``vocab_size`` terms of a fold, however
+    large the corpus vocabulary. Terms below ``min_df`` over all rows cannot
+    pass it in any fold and are dropped first. ``wide`` may hold precomputed
+    (and persisted) ``bucket_term_stats``.
     """
     if n_folds != N_FOLDS:
         raise ValueError(f"fold vocabularies are built for {N_FOLDS} buckets")
     wide = wide if wide is not None else bucket_term_stats(docs, fold_col, tokens_col)
-    per_fold = F.array(
-        F.struct(F.lit(ALL_ROWS).alias("fold"), F.col("df_all").alias("doc_freq"),
-                 F.col("tc_all").alias("total_count")),
-        *[F.struct(F.lit(f).alias("fold"), (F.col("df_all") - F.col(f"df_{f}")).alias("doc_freq"),
-                   (F.col("tc_all") - F.col(f"tc_{f}")).alias("total_count")) for f in range(n_folds)],
-    )
-    long = wide.where(F.col("df_all") >= min_df).select("term", F.explode(per_fold).alias("s")).select(
-        F.col("s.fold").alias("fold"), "term", F.col("s.doc_freq").cast("bigint").alias("doc_freq"),
-        F.col("s.total_count").cast("bigint").alias("total_count"))
-    order = Window.partitionBy("fold").orderBy(F.desc("total_count"), F.asc("term"))
-    ranked = long.where(F.col("doc_freq") >= min_df).withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
-    return ranked.where(F.col("rank") < vocab_size).select("fold", "rank", "term", "doc_freq", "total_count")
+    candidates = wide.where(F.col("df_all") >= min_df)
+    parts = [(ALL_ROWS, F.col("df_all"), F.col("tc_all"))] + [
+        (f, F.col("df_all") - F.col(f"df_{f}"), F.col("tc_all") - F.col(f"tc_{f}")) for f in range(n_folds)]
+    out = None
+    for fold, doc_freq, total in parts:
+        stats = candidates.select("term", doc_freq.cast("bigint").alias("doc_freq"),
+                                  total.cast("bigint").alias("total_count"))
+        top = top_terms(stats, vocab_size, min_df).select(F.lit(fold).alias("fold"), "*")
+        out = top if out is None else out.unionByName(top)
+    return out
+
+
+def fold_vocabulary_lists(docs: DataFrame, vocab_size: int, min_df: int, n_folds: int = N_FOLDS,
+                          fold_col: str = "bucket", wide: DataFrame | None = None) -> dict[int, list[str]]:
+    """``fold_vocabularies`` collected as term lists, with the term statistics persisted meanwhile."""
+    own = wide is None
+    wide = bucket_term_stats(docs, fold_col).persist() if own else wide
+    try:
+        return collect_fold_vocabularies(fold_vocabularies(docs, vocab_size, min_df, n_folds, fold_col, wide=wide))
+    finally:
+        if own:
+            wide.unpersist()
 
 
 def collect_fold_vocabularies(vocabs: DataFrame) -> dict[int, list[str]]:

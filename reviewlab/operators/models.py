@@ -163,8 +163,7 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
     the refit model on the rows it was fitted on.
     """
     if vocabs is None:
-        vocabs = feat.collect_fold_vocabularies(
-            feat.fold_vocabularies(docs, recipe.vocab_size, recipe.min_df, n_folds, fold_col))
+        vocabs = feat.fold_vocabulary_lists(docs, recipe.vocab_size, recipe.min_df, n_folds, fold_col)
     sizes = {r[fold_col]: int(r["n"]) for r in docs.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     n_rows = sum(sizes.values())
     label_values = [float(i) for i in range(len(labels))]

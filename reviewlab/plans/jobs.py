@@ -44,8 +44,7 @@ def classify_tables(rated: DataFrame, unrated: DataFrame, output_path: str, n_fo
     with rc.training_set(rated) as (docs, labels):
         results, winner = rc.compare_recipes(docs, labels, n_folds, select_by)
         fitted = next(r.model for r in results if r.recipe == winner)
-        distinct = rv.with_tokens(rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at"),
-                                                            "review_id")))
+        distinct = rv.with_tokens(rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at"))))
         out = _predict_labels(fitted, distinct, ["review_id"]).withColumn("model", F.lit(winner))
         out.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
@@ -65,7 +64,7 @@ def classify_files(spark: SparkSession, rated_path: str, unrated_path: str, outp
     rated = tsv.read_labeled_tsv(spark, rated_path).where(is_valid_rating("rating"))
     keyed = rated.select(F.xxhash64("rating", "text").alias("review_id"), "text",
                          binarize_rating("rating").alias("label"), text_bucket("text").alias("bucket"))
-    docs = mdl.persist(rv.with_tokens(spread(keyed, "review_id")))
+    docs = mdl.persist(rv.with_tokens(spread(keyed)))
     try:
         labels = feat.label_list(docs, "label")
         results, winner = rc.compare_recipes(mdl.with_label_index(docs, labels), labels, n_folds, "training")
@@ -191,7 +190,7 @@ class IncrementalScorer:
     def run(self, rated: DataFrame, unrated: DataFrame) -> int:
         """Score unrated review ids not yet in the table; returns how many were added."""
         fitted = self.model(rated)
-        todo = rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at"), "review_id"))
+        todo = rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at")))
         done = self.scored_ids()
         if done is not None:
             todo = todo.join(done, "review_id", "left_anti")

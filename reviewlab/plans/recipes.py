@@ -91,10 +91,8 @@ def compare_recipes(docs: DataFrame, labels: list[str], n_folds: int = 10,
     """
     wide = feat.bucket_term_stats(docs).persist()
     try:
-        vocab_lr_nb = feat.collect_fold_vocabularies(
-            feat.fold_vocabularies(docs, mdl.LR.vocab_size, mdl.LR.min_df, n_folds, wide=wide))
-        vocab_rf = feat.collect_fold_vocabularies(
-            feat.fold_vocabularies(docs, mdl.RF.vocab_size, mdl.RF.min_df, n_folds, wide=wide))
+        vocab_lr_nb = feat.fold_vocabulary_lists(docs, mdl.LR.vocab_size, mdl.LR.min_df, n_folds, wide=wide)
+        vocab_rf = feat.fold_vocabulary_lists(docs, mdl.RF.vocab_size, mdl.RF.min_df, n_folds, wide=wide)
     finally:
         wide.unpersist()
     results = [
@@ -329,7 +327,7 @@ def score_unrated_distinct(rated: DataFrame, unrated: DataFrame,
     extra = extra or []
     with training_set(rated) as (docs, labels):
         fitted = fit_sentiment_nb(docs, labels)
-        distinct = rv.latest_per_key(spread(unrated.select("review_id", "text", *extra, "crawled_at"), "review_id"))
+        distinct = rv.latest_per_key(spread(unrated.select("review_id", "text", *extra, "crawled_at")))
         prepared = rv.with_tokens(distinct)
         out = score_with_nb(fitted, prepared, ["review_id", *extra])
         return _materialize(out), labels

@@ -27,7 +27,7 @@ CORPUS_HASH_WIDTH = 262144
 
 
 def _rated(spark: SparkSession, base: str, *cols: str) -> DataFrame:
-    return spread(tb.rated_reviews(spark, base).select(*KEY, *cols), "review_id")
+    return spread(tb.rated_reviews(spark, base).select(*KEY, *cols))
 
 
 def cleaned_text(spark: SparkSession, base: str) -> DataFrame:
@@ -60,13 +60,13 @@ def binarized_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unrated_without_stop_words(spark: SparkSession, base: str) -> DataFrame:
-    unrated = spread(tb.unrated_reviews(spark, base).select("review_id", "text"), "review_id")
+    unrated = spread(tb.unrated_reviews(spark, base).select("review_id", "text"))
     staged = unrated.withColumn("__t", tx.prepared_tokens("text"))
     return remove_stop_words(staged, "__t", "filtered").select("review_id", "filtered")
 
 
 def unrated_without_merged_stop_words(spark: SparkSession, base: str, list_name: str = "extra_en") -> DataFrame:
-    unrated = spread(tb.unrated_reviews(spark, base).select("review_id", "text"), "review_id")
+    unrated = spread(tb.unrated_reviews(spark, base).select("review_id", "text"))
     extra = supplementary_words(tb.stop_words(spark, base), list_name)
     staged = unrated.withColumn("__t", tx.prepared_tokens("text"))
     return remove_stop_words(staged, "__t", "filtered", extra).select("review_id", "filtered")

@@ -26,20 +26,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reviewlab/{name}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-repartition a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one large row group is read by one task; text work on
     it would then run serially. Large inputs already arrive in many
     partitions and are left alone, so this adds no shuffle at scale. Use it
     on scans only (counting the partitions of a plan with a shuffle would
-    run that shuffle). Partitioning by the key that a later aggregation
-    groups on lets that aggregation reuse this shuffle.
+    run that shuffle). Round-robin rather than by key: a key holding a large
+    share of the rows must not land in one task before later aggregations
+    have combined its rows map-side.
     """
     target = spark_parallelism(df.sparkSession)
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df.repartition(target)
 
 
 def spark_parallelism(spark: SparkSession) -> int:

@@ -43,13 +43,12 @@ def latest_per_key(df: DataFrame, key: str = KEY, order: str = VERSION) -> DataF
 def current_reviews(rated: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current version of every rated review, whatever its rating.
 
-    The scan is spread by ``review_id`` when it arrives in too few
-    partitions; the per-review aggregation then reuses that partitioning.
+    The scan is spread when it arrives in too few partitions.
     """
     cols = columns or rated.columns
     if VERSION not in cols:
         cols = [*cols, VERSION]
-    return latest_per_key(spread(rated.select(*cols), KEY))
+    return latest_per_key(spread(rated.select(*cols)))
 
 
 def training_reviews(rated: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -80,7 +79,7 @@ def prepare_labeled(rated: DataFrame, extra_stop_words=None) -> DataFrame:
 
 def prepare_unlabeled(unrated: DataFrame, extra_stop_words=None) -> DataFrame:
     """``(review_id, text, tokens)``: one row per input row, copies kept, text as stored."""
-    out = with_tokens(spread(unrated.select(KEY, "text"), KEY), extra_stop_words=extra_stop_words)
+    out = with_tokens(spread(unrated.select(KEY, "text")), extra_stop_words=extra_stop_words)
     return out.select(KEY, "text", "tokens")
 
 
@@ -102,11 +101,11 @@ def version_statuses(rated: DataFrame) -> DataFrame:
 
     ``superseded`` when a later version of the review exists, else
     ``bad_rating`` when the rating is not exactly "1".."5", else
-    ``accepted``. All columns of the version are kept. One shuffle on
-    ``review_id`` serves both the copy removal and the per-review window.
+    ``accepted``. All columns of the version are kept. Copies are removed
+    first, combining map-side, so a review delivered very many times costs
+    one row per task; the per-review window then sees only its few versions.
     """
-    by_review = rated.repartition(KEY)
-    versions = by_review.dropDuplicates([KEY, VERSION])
+    versions = rated.dropDuplicates([KEY, VERSION])
     latest = F.max(VERSION).over(Window.partitionBy(KEY))
     status = (F.when(F.col(VERSION) < latest, F.lit(SUPERSEDED))
               .when(~is_valid_rating("rating"), F.lit(BAD_RATING))

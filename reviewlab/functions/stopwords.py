@@ -35,10 +35,11 @@ def merge_stop_lists(spark: SparkSession, stop_words: DataFrame, list_name: str
     Returns ``(word, source)``; ``source`` is ``"default"`` for words of the
     built-in list and ``"extra"`` otherwise (the empty word included).
     """
-    defaults = spark.createDataFrame([(w, True) for w in default_stop_words(language)],
-                                     "word string, is_default boolean")
+    defaults = spark.range(1).select(
+        F.explode(F.array(*[F.lit(w) for w in default_stop_words(language)])).alias("word"),
+        F.lit(True).alias("is_default"))
     extra = supplementary_words(stop_words, list_name).select("word", F.lit(False).alias("is_default"))
-    empty = spark.createDataFrame([("", False)], "word string, is_default boolean")
+    empty = spark.range(1).select(F.lit("").alias("word"), F.lit(False).alias("is_default"))
     words = defaults.unionByName(extra).unionByName(empty)
     return (words.groupBy(F.lower("word").alias("word"))
             .agg(F.max("is_default").alias("is_default"))

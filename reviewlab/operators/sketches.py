@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlab.session import small_table
+
 # Relative standard deviation of the HyperLogLog++ distinct-term estimate.
 DISTINCT_RSD = 0.01
 # Accuracy parameter of the quantile sketch: rank error at most n / accuracy.
@@ -45,4 +47,4 @@ def length_quantiles(lengths: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.
     values = list(row["qs"] or [None] * len(quantiles))
     rows = [(float(q), None if v is None else int(v)) for q, v in zip(quantiles, values)]
     rows.append((1.0, None if row["mx"] is None else int(row["mx"])))
-    return spark.createDataFrame(rows, "q double, n_tokens bigint")
+    return small_table(spark, rows, "q double, n_tokens bigint")

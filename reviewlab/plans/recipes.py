@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewlab.operators import features as feat
 from reviewlab.operators import metrics as met
 from reviewlab.operators import models as mdl
-from reviewlab.session import spread
+from reviewlab.session import small_table, spread
 from reviewlab.sources import reviews as rv
 
 HOLDOUT_10 = [9]
@@ -38,7 +38,8 @@ def training_set(rated: DataFrame, label: str = "sentiment"):
 
 
 def _one_row(spark, values: dict, schema: str) -> DataFrame:
-    return spark.createDataFrame([tuple(values.values())], schema)
+    return small_table(spark, [tuple(values.values())], schema)
+
 
 
 def _split(docs: DataFrame, holdout: list[int]):
@@ -70,7 +71,7 @@ def nb_fold_scores(rated: DataFrame, n_folds: int = 10) -> DataFrame:
     spark = rated.sparkSession
     with training_set(rated) as (docs, labels):
         res = mdl.cross_validate(docs, mdl.NB, labels, n_folds)
-    return spark.createDataFrame(res.folds, "fold int, n_train bigint, n_test bigint, balanced_accuracy double")
+    return small_table(spark, res.folds, "fold int, n_train bigint, n_test bigint, balanced_accuracy double")
 
 
 # Candidates in the order that breaks score ties: a stable ascending sort
@@ -86,8 +87,9 @@ def compare_recipes(docs: DataFrame, labels: list[str], n_folds: int = 10,
     ``select_by="training"`` ranks by balanced accuracy on the rows the
     refit model was trained on, as the original job did; ``"cv"`` ranks by
     the cross-validated score. LR and NB share one set of fold
-    vocabularies; the three searches run one after another, each with its
-    fits in parallel.
+    vocabularies; the three searches run concurrently, each with its own
+    fits in parallel, so the forest's jobs fill the cores that logistic
+    regression leaves idle between optimizer steps.
     """
     wide = feat.bucket_term_stats(docs).persist()
     try:
@@ -95,11 +97,11 @@ def compare_recipes(docs: DataFrame, labels: list[str], n_folds: int = 10,
         vocab_rf = feat.fold_vocabulary_lists(docs, mdl.RF.vocab_size, mdl.RF.min_df, n_folds, wide=wide)
     finally:
         wide.unpersist()
-    results = [
-        mdl.cross_validate(docs, mdl.LR, labels, n_folds, vocabs=vocab_lr_nb),
-        mdl.cross_validate(docs, mdl.RF, labels, n_folds, vocabs=vocab_rf),
-        mdl.cross_validate(docs, mdl.NB, labels, n_folds, vocabs=vocab_lr_nb),
-    ]
+    results = mdl.run_parallel([
+        lambda: mdl.cross_validate(docs, mdl.LR, labels, n_folds, vocabs=vocab_lr_nb),
+        lambda: mdl.cross_validate(docs, mdl.RF, labels, n_folds, vocabs=vocab_rf),
+        lambda: mdl.cross_validate(docs, mdl.NB, labels, n_folds, vocabs=vocab_lr_nb),
+    ], 3)
 
     def score(r: mdl.CVResult):
         s = r.training_score if select_by == "training" else r.cv_score
@@ -115,7 +117,7 @@ def leaderboard(rated: DataFrame, n_folds: int = 10, select_by: str = "training"
     with training_set(rated) as (docs, labels):
         results, winner = compare_recipes(docs, labels, n_folds, select_by)
     rows = [(r.recipe, r.cv_score, r.training_score, r.recipe == winner) for r in results]
-    return spark.createDataFrame(rows, "model string, cv_score double, training_score double, selected boolean")
+    return small_table(spark, rows, "model string, cv_score double, training_score double, selected boolean")
 
 
 # ---------------------------------------------------------------- holdout recipes
@@ -186,7 +188,7 @@ def lr_iteration_search(rated: DataFrame, iterations: tuple[int, ...] = (10, 15,
                                estimator=mdl.LR.estimator().setMaxIter(iterations[best]))
         training = met.balanced_accuracy(met.collect_counts(refit.transform(docs), "label_idx"), vals)
     rows = [(it, scores[i], i == best, training) for i, it in enumerate(iterations)]
-    return spark.createDataFrame(rows, "max_iter int, validation_score double, selected boolean, training_score double")
+    return small_table(spark, rows, "max_iter int, validation_score double, selected boolean, training_score double")
 
 
 def rf_hashed_tfidf_f1(rated: DataFrame, num_features: int = 10, min_doc_freq: int = 7) -> DataFrame:
@@ -386,8 +388,8 @@ def holdout_confusion(rated: DataFrame) -> DataFrame:
     spark = rated.sparkSession
     pred = nb_holdout_labels(rated)
     counts = pred.groupBy("true_label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
-    pairs = spark.createDataFrame([(t, p) for t in (NEGATIVE, POSITIVE) for p in (NEGATIVE, POSITIVE)],
-                                  "true_label string, predicted_label string")
+    pairs = small_table(spark, [(t, p) for t in (NEGATIVE, POSITIVE) for p in (NEGATIVE, POSITIVE)],
+                        "true_label string, predicted_label string")
     return (pairs.join(counts, ["true_label", "predicted_label"], "left")
             .select("true_label", "predicted_label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
@@ -402,7 +404,7 @@ def holdout_metric_table(rated: DataFrame) -> DataFrame:
             ("weighted_f1", met.weighted_f1(counts)),
             ("accuracy", acc),
             ("error", None if acc is None else 1.0 - acc)]
-    return spark.createDataFrame(rows, "metric string, value double")
+    return small_table(spark, rows, "metric string, value double")
 
 
 # ---------------------------------------------------------------- model inspection

@@ -27,9 +27,12 @@ NEGATIVE = "0"
 
 
 @contextmanager
-def training_set(rated: DataFrame, label: str = "sentiment"):
-    """Persisted ``(review_id, text, tokens, label, bucket, label_idx)`` rows and their label list."""
-    docs = mdl.persist(rv.training_documents(rated, label))
+def training_set(rated: DataFrame, label: str = "sentiment", keep_text: bool = False):
+    """Persisted ``(review_id, tokens, label, bucket, label_idx)`` rows and their label list.
+
+    ``keep_text`` adds the review text, for reports that show it.
+    """
+    docs = mdl.persist(rv.training_documents(rated, label, keep_text=keep_text))
     try:
         labels = feat.label_list(docs, "label")
         yield mdl.with_label_index(docs, labels), labels
@@ -439,7 +442,7 @@ def term_polarity(rated: DataFrame) -> DataFrame:
 
 def misclassified_holdout(rated: DataFrame) -> DataFrame:
     """Holdout reviews whose NB prediction disagrees with their stars, with the text for reading."""
-    with training_set(rated) as (docs, labels):
+    with training_set(rated, keep_text=True) as (docs, labels):
         train, test = _split(docs, HOLDOUT_10)
         fitted = mdl.fit_recipe(mdl.NB, train, _train_vocab(train, mdl.NB), labels)
         out = score_with_nb(fitted, test, ["review_id", "label", "text"]).where(

@@ -83,17 +83,20 @@ def prepare_unlabeled(unrated: DataFrame, extra_stop_words=None) -> DataFrame:
     return out.select(KEY, "text", "tokens")
 
 
-def training_documents(rated: DataFrame, label: str = "sentiment", extra_stop_words=None) -> DataFrame:
-    """Model-ready rows ``(review_id, text, tokens, label, bucket)``.
+def training_documents(rated: DataFrame, label: str = "sentiment", extra_stop_words=None,
+                       keep_text: bool = False) -> DataFrame:
+    """Model-ready rows ``(review_id, tokens, label, bucket)``, plus ``text`` with ``keep_text``.
 
     Rows are current versions with a valid star rating. ``label`` is
     ``"sentiment"`` (binary) or ``"stars"`` (the rating itself); ``bucket``
-    is the reproducible split bucket of the review id.
+    is the reproducible split bucket of the review id. The raw text is left
+    out by default so that persisted training rows hold tokens only.
     """
     rows = training_reviews(rated, [KEY, "rating", "text"])
     lab = binarize_rating("rating") if label == "sentiment" else F.col("rating")
     out = with_tokens(rows, extra_stop_words=extra_stop_words)
-    return out.select(KEY, "text", "tokens", lab.alias("label"), hash_bucket(KEY).alias("bucket"))
+    text = ["text"] if keep_text else []
+    return out.select(KEY, *text, "tokens", lab.alias("label"), hash_bucket(KEY).alias("bucket"))
 
 
 def version_statuses(rated: DataFrame) -> DataFrame:

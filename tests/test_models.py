@@ -73,7 +73,7 @@ def test_forest_is_reproducible_across_input_partitionings(spark, medium):
     with rc.training_set(tb.rated_reviews(spark, medium)) as (docs, labels):
         terms = feat.vocabulary_terms(feat.build_vocabulary(docs, 200, 7))
         a = mdl.fit_recipe(mdl.RF, docs.repartition(3), terms, labels)
-        b = mdl.fit_recipe(mdl.RF, docs.repartition(11, "text"), terms, labels)
+        b = mdl.fit_recipe(mdl.RF, docs.repartition(11, "bucket"), terms, labels)
         pa = {r["review_id"]: r["prediction"] for r in a.transform(docs).select("review_id", "prediction").collect()}
         pb = {r["review_id"]: r["prediction"] for r in b.transform(docs).select("review_id", "prediction").collect()}
         assert pa == pb

@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from reviewlab.operators import features as feat
 from reviewlab.operators import metrics as met
 from reviewlab.operators import naive_bayes as nbf
 
-EMPTY_VOCABULARY_TERM = feat.EMPTY_VOCABULARY_TERM
 # Seed of every randomized fit.
 MODEL_SEED = 100
 # Fits of one search that run concurrently as separate Spark jobs. More
@@ -121,11 +119,6 @@ def with_label_index(docs: DataFrame, labels: list[str], label_col: str = "label
     return docs.withColumn("label_idx", feat.encode_labels(labels, label_col))
 
 
-def class_score(raw_col: str, index: int):
-    """Element ``index`` of a raw-prediction vector (the per-class log joint score for NB)."""
-    return vector_to_array(F.col(raw_col))[index]
-
-
 @dataclass
 class CVResult:
     recipe: str

@@ -11,6 +11,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.ml.feature import HashingTF, IDF, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -274,7 +275,7 @@ def rf_training_predictions(rated: DataFrame) -> DataFrame:
         terms = _train_vocab(docs, mdl.RF)
         fitted = mdl.fit_recipe(mdl.RF, docs, terms, labels)
         pos = labels.index(POSITIVE) if POSITIVE in labels else None
-        prob = mdl.vector_to_array(F.col("probability"))[pos] if pos is not None else F.lit(0.0)
+        prob = vector_to_array(F.col("probability"))[pos] if pos is not None else F.lit(0.0)
         out = fitted.transform(docs).select(
             "review_id", feat.decode_labels(labels, "prediction").alias("predicted_label"),
             prob.cast("double").alias("prob_positive"))
@@ -300,7 +301,7 @@ def nb_margin_columns(fitted: mdl.FittedModel) -> list:
     priors, goes to the label with index 0.
     """
     labels = fitted.labels
-    raw = mdl.vector_to_array(F.col("rawPrediction"))
+    raw = vector_to_array(F.col("rawPrediction"))
     margin = raw[labels.index(POSITIVE)] - raw[labels.index(NEGATIVE)]
     predicted = (F.when(F.col("margin") > 0, F.lit(POSITIVE)).when(F.col("margin") < 0, F.lit(NEGATIVE))
                  .otherwise(F.lit(labels[0])))

@@ -9,7 +9,6 @@ changes nothing. No watermark is used: a late row is never dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlab.functions.ratings import is_valid_rating

@@ -1,6 +1,5 @@
-import math
-
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from reviewlab.operators import features as feat
@@ -18,7 +17,7 @@ def test_naive_bayes_matches_hand_computed_tiny_corpus(spark):
     assert np.allclose(np.exp(fitted.model.pi.toArray()), [4 / 7, 3 / 7])
     assert np.allclose(np.exp(fitted.model.theta.toArray()), [[5 / 9, 3 / 9, 1 / 9], [1 / 6, 2 / 6, 3 / 6]])
     out = fitted.transform(docs).orderBy("review_id").select(
-        "prediction", mdl.vector_to_array("probability")[0].alias("p0")).collect()
+        "prediction", vector_to_array("probability")[0].alias("p0")).collect()
     assert [r["prediction"] for r in out] == [0, 0, 0, 1, 1]
     assert [round(r["p0"], 6) for r in out] == [0.936768, 0.816327, 0.816327, 0.228571, 0.228571]
 

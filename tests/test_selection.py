@@ -1,4 +1,4 @@
-from pyspark.sql import functions as F
+import math
 
 from reviewlab.functions.ratings import binarize_rating
 from reviewlab.operators import features as feat
@@ -34,7 +34,7 @@ def test_all_models_tie_and_the_tie_rule_selects_naive_bayes(spark):
                                     "review_id long, text string")
     scored = rc.score_with_nb(nb, rv.with_tokens(unrated), ["review_id"]).orderBy("review_id").collect()
     assert [r["predicted_label"] for r in scored] == ["1", "0", "1", "1"]
-    probs = [1 / (1 + __import__("math").exp(-r["margin"])) for r in scored]
+    probs = [1 / (1 + math.exp(-r["margin"])) for r in scored]
     assert [round(p, 6) for p in probs] == [0.973887, 0.017524, 0.569444, 0.569444]
     docs.unpersist()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Seed of the reference's splits; bucket 9 is the 10% holdout, 7-9 the 30% one.
+# Seed of the split buckets; bucket 9 is the 10% holdout, buckets 7-9 the 30% one.
 SPLIT_SEED = 100
 N_BUCKETS = 10
 

@@ -111,7 +111,7 @@ def _vocab(docs: str, size: int, min_df: int) -> str:
             f"WHERE doc_freq >= {min_df} QUALIFY rank < {size}")
 
 
-REFERENCE_VOCABULARIES = (
+RECIPE_VOCABULARIES = (
     f"WITH d AS ({TRAINING_DOCS}) "
     f"SELECT 'lr_nb' AS setting, rank, term, doc_freq, total_count FROM ({_vocab('d', 10000, 5)}) "
     f"UNION ALL SELECT 'rf', rank, term, doc_freq, total_count FROM ({_vocab('d', 200, 7)})")

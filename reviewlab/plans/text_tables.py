@@ -100,7 +100,7 @@ def label_indexes(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(stars.select(F.lit("stars").alias("label_set"), "*")))
 
 
-def reference_vocabularies(spark: SparkSession, base: str) -> DataFrame:
+def recipe_vocabularies(spark: SparkSession, base: str) -> DataFrame:
     """Both vocabulary settings from one set of term statistics."""
     docs = _training_rows(spark, base)
     stats = feat.term_stats(docs).persist()

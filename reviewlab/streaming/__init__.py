@@ -1,0 +1 @@
+"""Structured Streaming ingestion and scoring of the review feeds."""

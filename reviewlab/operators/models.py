@@ -99,12 +99,19 @@ class FittedModel:
 
 
 def fit_recipe(recipe: Recipe, train: DataFrame, terms: list[str], labels: list[str],
-               key: str = "review_id", tokens_col: str = "tokens", estimator=None) -> FittedModel:
-    """Vectorize ``train`` over ``terms`` and fit the recipe's classifier on ``label_idx``."""
+               key: str = "review_id", tokens_col: str = "tokens", estimator=None,
+               laid_out: bool = False) -> FittedModel:
+    """Vectorize ``train`` over ``terms`` and fit the recipe's classifier on ``label_idx``.
+
+    ``laid_out`` says ``train`` is already a filter of rows laid out by
+    ``layout_by_key``; filtering keeps each row's partition and order, so
+    the layout need not be redone.
+    """
     vec = feat.count_vectorizer(terms, tokens_col, "features").transform(train)
     est = estimator if estimator is not None else recipe.estimator()
     if recipe.ordered_input:
-        model = est.fit(layout_by_key(vec, key).select(key, "features", "label_idx"))
+        rows = vec if laid_out else layout_by_key(vec, key)
+        model = est.fit(rows.select(key, "features", "label_idx"))
         return FittedModel(recipe, terms, labels, model, tokens_col)
     # Iterative fits read their rows several times: vectorize once into a cache.
     rows = persist(vec.select(key, "features", "label_idx"))
@@ -165,14 +172,24 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
     if recipe.name == NB.name and recipe.make is nb_estimator:
         return _nb_cross_validate(docs, labels, fold_ids, sizes, vocabs, key, fold_col, parallelism)
 
+    # Order-sensitive fits share one key layout of the rows: each fold's rows
+    # are a filter of it, which is the layout they would get on their own.
+    base = persist(layout_by_key(docs, key)) if recipe.ordered_input else docs
+
     def fit_fold(f: int) -> FittedModel | None:
         if n_rows - sizes.get(f, 0) == 0:
             return None
-        return fit_recipe(recipe, docs.where(F.col(fold_col) != f), vocabs.get(f, []), labels, key)
+        return fit_recipe(recipe, base.where(F.col(fold_col) != f), vocabs.get(f, []), labels, key,
+                          laid_out=recipe.ordered_input)
 
-    fitted = run_parallel([lambda f=f: fit_fold(f) for f in fold_ids]
-                          + [lambda: fit_recipe(recipe, docs, vocabs.get(feat.ALL_ROWS, []), labels, key)],
-                          parallelism)
+    try:
+        fitted = run_parallel([lambda f=f: fit_fold(f) for f in fold_ids]
+                              + [lambda: fit_recipe(recipe, base, vocabs.get(feat.ALL_ROWS, []), labels, key,
+                                                    laid_out=recipe.ordered_input)],
+                              parallelism)
+    finally:
+        if base is not docs:
+            base.unpersist()
     fold_models, refit = fitted[:-1], fitted[-1]
     allp = refit.transform(docs).select(F.lit(-1).alias("__fold"), "label_idx", "prediction")
     for f, m in zip(fold_ids, fold_models):

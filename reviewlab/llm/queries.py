@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlab.llm.decontamination import find_leaks
 from reviewlab.llm.packing import pack_documents
+from reviewlab.llm.pseudonyms import pseudonymise
 from reviewlab.llm.quality import judge_quality
 from reviewlab.llm.sharding import assign_shards
 from reviewlab.llm.simhash import near_duplicates
+from reviewlab.llm.token_shards import write_training_order
+from reviewlab.llm.toxicity import fit_toxicity
+from reviewlab.session import new_run_dir
 from reviewlab.sources.tables import read_table
 
 ROW_OVERHEAD_BYTES = 16
+HOLDOUT_FOLDS = 5
+PERMUTATION_KEY = "epoch 0"
+PSEUDONYM_KEY = "corpus"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +36,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(documents(spark, tables_dir), capacity=1024)
 
 
+def held_out() -> Column:
+    """A fifth of the documents, by their id, whose labels no model learns from."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % HOLDOUT_FOLDS == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from the labels of those not held out."""
+    docs, labels = documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
+    scores = fit_toxicity(docs, labels.where(~held_out())).score(docs)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the documents' tokens in training order and tell where each sequence lies."""
+    return write_training_order(documents(spark, tables_dir), f"{new_run_dir(spark, 'token_shards')}/shards", PERMUTATION_KEY)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return find_leaks(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal values."""
+    return pseudonymise(documents(spark, tables_dir), PSEUDONYM_KEY)
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in three bits or fewer."""
     return near_duplicates(documents(spark, tables_dir), shingle_words=3, max_bits=3)

@@ -9,6 +9,7 @@ from reviewlab.llm.decontamination import find_leaks
 from reviewlab.llm.packing import pack_documents
 from reviewlab.llm.pseudonyms import pseudonymise
 from reviewlab.llm.quality import judge_quality
+from reviewlab.llm.repeats import remove_repeats
 from reviewlab.llm.sharding import assign_shards
 from reviewlab.llm.simhash import near_duplicates
 from reviewlab.llm.token_shards import write_training_order
@@ -77,3 +78,8 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_shards(rows, "doc_id", "size", n_shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes or more that occur elsewhere too."""
+    return remove_repeats(documents(spark, tables_dir), length=200)

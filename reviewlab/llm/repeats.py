@@ -87,14 +87,10 @@ class SuffixIndex:
     repeated: list[DataFrame] = field(default_factory=list)
 
     def add(self, suffixes: DataFrame) -> None:
-        """Scan a batch together with all levels, note the suffixes it repeats, and store it as a level."""
+        """Store a batch as a suffix array, and merge-scan it with all levels for suffixes that they share."""
         batch = stored(suffixes.groupBy("suffix").agg(F.count("*").alias("n")).sortWithinPartitions("suffix"), "suffix_array")
-        known = [level.withColumn("is_new", F.lit(False)) for _, level in self.levels]
-        scanned = batch.withColumn("is_new", F.lit(True))
-        for level in known:
-            scanned = scanned.unionByName(level)
-        totals = scanned.groupBy("suffix").agg(F.sum("n").alias("n"), F.max("is_new").alias("is_new"))
-        self.repeated.append(stored(totals.where("is_new and n > 1").select("suffix"), "repeated_suffixes"))
+        self.repeated.append(batch.where("n > 1").select("suffix"))
+        self.repeated += [batch.select("suffix").join(level.select("suffix"), "suffix") for _, level in self.levels]
         self.levels.append((1, batch))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
@@ -102,10 +98,11 @@ class SuffixIndex:
             self.levels.append((2 * size, stored(merged, "suffix_array")))
 
     def repeated_suffixes(self) -> DataFrame:
+        """Every suffix found at two places or more, within a batch or across batches."""
         found = self.repeated[0]
         for more in self.repeated[1:]:
             found = found.union(more)
-        return found.distinct()
+        return stored(found.distinct(), "repeated_suffixes")
 
 
 def cut_out(stretches: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -117,36 +114,63 @@ def cut_out(stretches: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         for w in wanted:
             yield w["suffix"], w["stretch"], w["windows"], w["lead"], data[w["start"]:w["start"] + w["windows"] - 1 + length]
 
-    return map_rows(texts.join(wanted, "text_key").select("text", "wanted"), lambda: slices, BYTES)
+    once = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
+    return map_rows(once.select("text", "wanted"), lambda: slices, BYTES)
 
 
-def cut_parts(size: int, length: int) -> Callable[..., Iterator[tuple]]:
-    """Divide stretches into parts of up to ``size`` windows, at the same places before their common suffix.
+def counted(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes, the group of each member and its number within the group."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
-    ``core`` is the hash of the bytes common to all windows that the part
-    could have, ``whole`` that of the bytes under those it has.
+
+def hashed_parts(content: DataFrame, length: int, part_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
+    """The PARTS that ``part_of`` names for each batch of stretches, with the hashes of their bytes.
+
+    It gives the part's stretch in the batch, its first window, their number,
+    and the first and last byte that all windows of the part have in common.
     """
 
-    def parts(suffix: int, stretch: int, windows: int, lead: int, content: bytes, only: list[int] | None = None) -> Iterator[tuple]:
-        hashes, window = SubstringHashes(content), np.arange(windows)
-        group = (lead - window) // size
-        starts = np.flatnonzero(np.diff(group, prepend=group[0] + 1))
-        ends = np.append(starts[1:], windows)
-        core_start, core_end = lead - group[starts] * size, lead - group[starts] * size - size + 1 + length
-        cores = hashes.of(np.minimum(core_start, len(content)), np.maximum(core_end, 0))
-        wholes = hashes.of(starts, ends - 1 + length)
-        for row in zip(starts.tolist(), (ends - starts).tolist(), cores.view(np.int64).tolist(), wholes.view(np.int64).tolist()):
-            yield stretch, suffix, *row
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = batch["content"].to_pylist()
+            hashes = SubstringHashes(b"".join(data))
+            begin = np.cumsum([0, *map(len, data)])
+            owner, first, n, core_start, core_end = part_of(batch)
+            at = begin[owner]
+            columns = (batch["stretch"].to_numpy()[owner], batch["suffix"].to_numpy()[owner], first, n,
+                       hashes.of(at + core_start, at + core_end).view(np.int64),
+                       hashes.of(at + first, at + first + n - 1 + length).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type, safe=False) for c, f in zip(columns, PARTS)], schema=PARTS)
+
+    return content.mapInArrow(parts, from_arrow_schema(PARTS))
+
+
+def cut_blocks(content: DataFrame, length: int) -> DataFrame:
+    """Divide stretches into blocks of windows, at the same places before their common suffix."""
+
+    def blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        windows, lead = (batch[c].to_numpy().astype(np.int64) for c in ("windows", "lead"))
+        owner, nth = counted(lead // BLOCK - (lead - windows + 1) // BLOCK + 1)
+        last = lead[owner] - (lead[owner] // BLOCK - nth) * BLOCK
+        first = np.maximum(last - BLOCK + 1, 0)
+        return owner, first, np.minimum(last, windows[owner] - 1) - first + 1, last, last - BLOCK + 1 + length
 
-    return parts
+    return hashed_parts(content, length, blocks)
 
 
-def count_shared(parts: DataFrame) -> DataFrame:
-    """Add how many parts there are with the same core, and with the same whole."""
-    by_whole = parts.groupBy("suffix", "core", "whole").agg(F.count("*").alias("same_whole"))
-    by_core = by_whole.groupBy("suffix", "core").agg(F.sum("same_whole").alias("same_core")).where("same_core > 1")
-    shared = by_whole.join(by_core, ["suffix", "core"])
-    return parts.join(shared, ["suffix", "core", "whole"])
+def cut_windows(content: DataFrame, length: int) -> DataFrame:
+    """Each window of the blocks listed with the stretches."""
+
+    def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        listed = batch["blocks"]
+        of_stretch, _ = counted(np.diff(listed.offsets.to_numpy()))
+        blocks = listed.flatten()
+        of_block, nth = counted(blocks.field("n").to_numpy().astype(np.int64))
+        first = blocks.field("first").to_numpy().astype(np.int64)[of_block] + nth
+        return of_stretch[of_block], first, np.ones(len(first), np.int64), first, first + length
+
+    return hashed_parts(content, length, windows)
 
 
 def repeated_windows(stretches: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -154,46 +178,35 @@ def repeated_windows(stretches: DataFrame, texts: DataFrame, length: int) -> Dat
 
     Equal stretches are repeated as a whole. The others that share a suffix
     are compared in blocks of windows, and where only the core of a block is
-    shared, window by window.
+    shared, window by window. Counts are stored before they are joined, so
+    that Spark can split the keys that many rows share.
     """
-    kinds = stretches.groupBy("suffix", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "windows", "lead")).alias("one"))
-    kinds = stored(kinds, "distinct_stretches")
-    mixed = kinds.groupBy("suffix").count().where("count > 1").select("suffix")
-    examples = kinds.join(mixed, "suffix").select("suffix", "stretch", "one.*")
-    content = stored(cut_out(examples, texts, length), "stretch_bytes")
-    blocks = stored(count_shared(map_rows(content, lambda: cut_parts(BLOCK, length), PARTS)), "shared_blocks")
-    whole = blocks.where("same_whole > 1").select("suffix", "stretch", "first", "n")
-
-    unclear = blocks.groupBy("suffix", "core").agg(F.min("same_whole").alias("least")).where("least = 1")
-    chosen = blocks.join(unclear, ["suffix", "core"]).groupBy("suffix", "stretch").agg(
+    place, content_of = ["suffix", "stretch"], ["suffix", "core", "whole"]
+    kinds = stored(stretches.groupBy(place).agg(
+        F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "windows", "lead")).alias("one")), "distinct_stretches")
+    mixed = stored(kinds.groupBy("suffix").count().where("count > 1").select("suffix"), "mixed_suffixes")
+    content = stored(cut_out(kinds.join(mixed, "suffix").select(*place, "one.*"), texts, length), "stretch_bytes")
+
+    blocks = stored(cut_blocks(content, length), "blocks")
+    same = stored(blocks.groupBy(content_of).agg(F.count("*").alias("n")), "equal_blocks")
+    whole = blocks.join(same.where("n > 1").select(content_of), content_of, "left_semi")
+    unclear = stored(same.groupBy("suffix", "core").agg(F.min("n").alias("least"), F.count("*").alias("kinds"))
+                     .where("least = 1 and kinds > 1").select("suffix", "core"), "unclear_blocks")
+    chosen = blocks.join(unclear, ["suffix", "core"], "left_semi").groupBy(place).agg(
         F.collect_list(F.struct("first", "n")).alias("blocks"))
-    single = map_rows(content.join(chosen, ["suffix", "stretch"]).select(*BYTES.names, "blocks"),
-                      lambda: single_windows(length), PARTS)
-    exact = count_shared(single).where("same_whole > 1").select("suffix", "stretch", "first", "n")
-    found = whole.union(exact).groupBy("suffix", "stretch").agg(F.collect_set(F.struct("first", "n")).alias("parts"))
+    single = stored(cut_windows(content.join(chosen, place), length), "single_windows")
+    equal = stored(single.groupBy("suffix", "whole").count().where("count > 1").select("suffix", "whole"), "equal_windows")
+    exact = single.join(equal, ["suffix", "whole"], "left_semi")
+    found = whole.unionByName(exact).groupBy(place).agg(F.collect_list(F.struct("first", "n")).alias("parts"))
 
     all_windows = F.array(F.struct(F.lit(0).alias("first"), F.col("windows").alias("n")))
-    verdicts = kinds.select("suffix", "stretch", "copies").join(found, ["suffix", "stretch"], "left").where(
-        "copies > 1 or parts is not null")
-    spans = stretches.join(verdicts, ["suffix", "stretch"]).select(
+    verdicts = stored(kinds.select(*place, "copies").join(found, place, "left").where("copies > 1 or parts is not null"), "verdicts")
+    spans = stretches.join(verdicts, place).select(
         "text_key", "start", F.inline(F.when(F.col("copies") > 1, all_windows).otherwise(F.col("parts"))))
     begin = F.col("start") + F.col("first")
     return spans.select("text_key", begin.alias("start"), (begin + F.col("n") - 1 + length).alias("end"))
 
 
-def single_windows(length: int) -> Callable[..., Iterator[tuple]]:
-    """Each window of the chosen blocks as a part of its own."""
-
-    def windows(suffix: int, stretch: int, _windows: int, lead: int, content: bytes, blocks: list[dict]) -> Iterator[tuple]:
-        starts = np.concatenate([np.arange(b["first"], b["first"] + b["n"]) for b in blocks])
-        hashes = SubstringHashes(content).of(starts, starts + length).view(np.int64)
-        for start, value in zip(starts.tolist(), hashes.tolist()):
-            yield stretch, suffix, start, 1, value, value
-
-    return windows
-
-
 def merge_spans(spans: Iterable[dict]) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, end in sorted((s["start"], s["end"]) for s in spans):
@@ -231,6 +244,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, n_batches: int = 2) -> Da
     for number in range(n_batches):
         index.add(stretches.where(F.pmod("text_key", F.lit(n_batches)) == number).select("suffix"))
     again = stored(stretches.join(index.repeated_suffixes(), "suffix"), "repeated_stretches")
-    spans = repeated_windows(again, texts.where("text is not null").dropDuplicates(["text_key"]), length)
-    per_text = spans.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_windows(again, texts, length)
+    per_text = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return map_rows(texts.join(per_text, "text_key", "left").select("doc_id", "text", "spans"), lambda: clean, CLEANED)

@@ -119,12 +119,13 @@ def count_terms(sample: DataFrame, shortest: int, longest: int) -> DataFrame:
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int = 3000, min_evidence: float = 25.0, shortest: int = 3,
-                  longest: int = 8) -> Lexicon:
+def learn_lexicon(sample: DataFrame, max_terms: int = 3000, min_evidence: float = 25.0,
+                  min_weight: float = 3.0, shortest: int = 3, longest: int = 8) -> Lexicon:
     """The ``max_terms`` entries that toxic texts hold far more often than chance explains.
 
     Evidence is the likelihood-ratio statistic of the entry against the share
-    of toxic texts; the weight is the smoothed log-odds.
+    of toxic texts; the weight is the smoothed log-odds. A weight of 3 means
+    that toxic texts hold the entry 20 times as often.
     """
     totals = {bool(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = totals.get(True, 0), totals.get(False, 0)
@@ -135,8 +136,9 @@ def learn_lexicon(sample: DataFrame, max_terms: int = 3000, min_evidence: float
         in_toxic = t / (t + c)
         evidence = 2 * (t * F.log(in_toxic / share) + F.when(c > 0, c * F.log((1 - in_toxic) / (1 - share))).otherwise(0))
         weight = F.log((t + 0.5) / (n_toxic + 1)) - F.log((c + 0.5) / (n_clean + 1))
-        learned = (count_terms(sample, shortest, longest).where((t > 0) & (in_toxic > share)).select("term", evidence.alias("evidence"), weight.alias("weight"))
-                   .where((F.col("evidence") >= min_evidence) & (F.col("weight") >= 1.5))
+        learned = (count_terms(sample, shortest, longest).where((t > 0) & (in_toxic > share))
+                   .select("term", evidence.alias("evidence"), weight.alias("weight"))
+                   .where((F.col("evidence") >= min_evidence) & (F.col("weight") >= min_weight))
                    .orderBy(F.desc("evidence"), "term").limit(max_terms))
         weights |= {r["term"]: r["weight"] for r in learned.collect()}
     return Lexicon(weights)

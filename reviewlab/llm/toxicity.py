@@ -75,16 +75,16 @@ class Lexicon:
 
 
 def matched_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
-    """Each word counts once, by its heaviest entry, unless a harmless phrase covers it."""
-    words: dict[int, float] = {}
+    """The weight of each entry found, once; a word counts by its heaviest, unless a harmless phrase covers it."""
+    words: dict[int, tuple[float, str]] = {}
     exempt: list[tuple[int, int]] = []
     for end, (length, weight) in automaton.iter(folded):
         start = end - length + 1
         if weight is None:
             exempt.append((start, end))
         else:
-            words[start] = max(weight, words.get(start, 0.0))
-    return sum(w for start, w in words.items() if not any(a <= start < b for a, b in exempt))
+            words[start] = max((weight, folded[start:end + 1]), words.get(start, (0.0, "")))
+    return sum(w for w, _ in {found for start, found in words.items() if not any(a <= start < b for a, b in exempt)})
 
 
 def word_beginnings(folded: str, shortest: int, longest: int) -> set[str]:

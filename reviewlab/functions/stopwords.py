@@ -2,8 +2,7 @@
 
 Removal uses Spark ML's ``StopWordsRemover``: a JVM hash-set lookup per token
 that keeps order and repeats (``array_except`` would deduplicate). Lists are
-small driver-side parameters; a list beyond ``MAX_INLINE_STOP_WORDS`` is
-removed with a distributed anti-join instead of being shipped in the plan.
+kept by hand, so they travel with the plan.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest list held inside the transformer; longer lists are joined instead.
-MAX_INLINE_STOP_WORDS = 200_000
-
 
 def default_stop_words(language: str = "english") -> list[str]:
     """Spark's built-in stop list for ``language`` (181 words for English)."""
@@ -58,44 +54,10 @@ def remove_stop_words(df: DataFrame, input_col: str, output_col: str,
     """
     words = default_stop_words(language) + [""]
     if isinstance(extra_words, DataFrame):
-        n_extra = extra_words.count()
-        if n_extra > MAX_INLINE_STOP_WORDS:
-            return _remove_by_join(df, input_col, output_col, extra_words, words)
         words += [r[0] for r in extra_words.where(F.col(extra_words.columns[0]).isNotNull()).collect()]
     elif extra_words is not None:
         words += [w for w in extra_words if w is not None]
-    words = sorted(set(words))
-    if len(words) > MAX_INLINE_STOP_WORDS:
-        spark = df.sparkSession
-        return _remove_by_join(df, input_col, output_col,
-                               spark.createDataFrame([(w,) for w in words], "word string"), [])
-    remover = StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=words,
+    remover = StopWordsRemover(inputCol="__tokens", outputCol="__kept", stopWords=sorted(set(words)),
                                caseSensitive=False)
-    return remover.transform(df)
-
-
-def _remove_by_join(df: DataFrame, input_col: str, output_col: str, words_df: DataFrame,
-                    inline_words: list[str]) -> DataFrame:
-    """Stop-word removal for lists too long to ship with the plan.
-
-    Tokens are exploded with their positions, anti-joined against the list
-    and regrouped per row (a row's tokens never leave its document), then
-    the surviving tokens are put back in order.
-    """
-    spark = df.sparkSession
-    word_col = words_df.columns[0]
-    all_words = words_df.select(F.lower(F.col(word_col)).alias("__w")).where(F.col("__w").isNotNull())
-    if inline_words:
-        all_words = all_words.unionByName(
-            spark.createDataFrame([(w.lower(),) for w in inline_words], "__w string"))
-    all_words = all_words.distinct()
-    base = df.withColumn("__row", F.monotonically_increasing_id())
-    exploded = base.select("__row", F.posexplode(input_col).alias("__pos", "__tok"))
-    kept = exploded.join(all_words, F.lower("__tok") == F.col("__w"), "left_anti")
-    regrouped = kept.groupBy("__row").agg(
-        F.sort_array(F.collect_list(F.struct("__pos", "__tok"))).alias("__kept"))
-    out = base.join(regrouped, "__row", "left").withColumn(
-        output_col,
-        F.when(F.col(input_col).isNull(), F.lit(None).cast("array<string>")).otherwise(
-            F.coalesce(F.transform("__kept", lambda s: s["__tok"]), F.array().cast("array<string>"))))
-    return out.drop("__row", "__kept")
+    kept = remover.transform(df.withColumn("__tokens", F.coalesce(input_col, F.array().cast("array<string>"))))
+    return kept.withColumn(output_col, F.when(F.col(input_col).isNotNull(), F.col("__kept"))).drop("__tokens", "__kept")

@@ -14,9 +14,6 @@ from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Label sets larger than this are not label sets; refuse to ship them to the driver.
-MAX_LABELS = 10_000
-
 
 def label_index(df: DataFrame, label_col: str = "label") -> DataFrame:
     """``(label, label_index, n_rows)``: labels numbered by descending frequency, ties by label.
@@ -32,10 +29,7 @@ def label_index(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 def label_list(df: DataFrame, label_col: str = "label") -> list[str]:
     """Labels in index order, collected to the driver (a label set is small by nature)."""
-    rows = label_index(df, label_col).orderBy("label_index").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels in {label_col!r}")
-    return [r["label"] for r in rows]
+    return [r["label"] for r in label_index(df, label_col).orderBy("label_index").collect()]
 
 
 def encode_labels(labels: list[str], label_col: str = "label") -> Column:
@@ -97,16 +91,17 @@ def build_vocabulary(docs: DataFrame, vocab_size: int, min_df: int, tokens_col:
 
 
 ALL_ROWS = -1
+N_FOLDS = 10
 EMPTY_VOCABULARY_TERM = "\u0000"
 
 
-def bucket_term_stats(docs: DataFrame, fold_col: str = "bucket", tokens_col: str = "tokens") -> DataFrame:
+def bucket_term_stats(docs: DataFrame, fold_col: str = "bucket", tokens_col: str = "tokens",
+                      n_folds: int = N_FOLDS) -> DataFrame:
     """``(term, df_all, tc_all, df_0.., tc_0..)``: per-term totals and per-bucket shares, one row per term.
 
     Computed once, this serves the fold vocabularies of every vocabulary setting.
     """
     per_bucket = term_stats(docs, tokens_col, [fold_col])
-    n_folds = N_FOLDS
     return per_bucket.groupBy("term").agg(
         F.sum("doc_freq").alias("df_all"), F.sum("total_count").alias("tc_all"),
         *[F.sum(F.when(F.col(fold_col) == f, F.col("doc_freq")).otherwise(0)).alias(f"df_{f}")
@@ -116,9 +111,6 @@ def bucket_term_stats(docs: DataFrame, fold_col: str = "bucket", tokens_col: str
     )
 
 
-N_FOLDS = 10
-
-
 def fold_vocabularies(docs: DataFrame, vocab_size: int, min_df: int, n_folds: int = N_FOLDS,
                       fold_col: str = "bucket", tokens_col: str = "tokens", wide: DataFrame | None = None) -> DataFrame:
     """Every fold's training vocabulary, plus that of all rows, from one set of term statistics.
@@ -132,9 +124,7 @@ def fold_vocabularies(docs: DataFrame, vocab_size: int, min_df: int, n_folds: in
     pass it in any fold and are dropped first. ``wide`` may hold precomputed
     (and persisted) ``bucket_term_stats``.
     """
-    if n_folds != N_FOLDS:
-        raise ValueError(f"fold vocabularies are built for {N_FOLDS} buckets")
-    wide = wide if wide is not None else bucket_term_stats(docs, fold_col, tokens_col)
+    wide = wide if wide is not None else bucket_term_stats(docs, fold_col, tokens_col, n_folds)
     candidates = wide.where(F.col("df_all") >= min_df)
     parts = [(ALL_ROWS, F.col("df_all"), F.col("tc_all"))] + [
         (f, F.col("df_all") - F.col(f"df_{f}"), F.col("tc_all") - F.col(f"tc_{f}")) for f in range(n_folds)]
@@ -151,7 +141,7 @@ def fold_vocabulary_lists(docs: DataFrame, vocab_size: int, min_df: int, n_folds
                           fold_col: str = "bucket", wide: DataFrame | None = None) -> dict[int, list[str]]:
     """``fold_vocabularies`` collected as term lists, with the term statistics persisted meanwhile."""
     own = wide is None
-    wide = bucket_term_stats(docs, fold_col).persist() if own else wide
+    wide = bucket_term_stats(docs, fold_col, n_folds=n_folds).persist() if own else wide
     try:
         return collect_fold_vocabularies(fold_vocabularies(docs, vocab_size, min_df, n_folds, fold_col, wide=wide))
     finally:
@@ -180,24 +170,12 @@ def count_vectorizer(terms: list[str], input_col: str = "tokens", output_col: st
 
 
 def sparse_entries(vector_col: str, index_name: str = "index", value_name: str = "value") -> Column:
-    """Array of ``(index, value)`` structs of an ML vector's non-zero entries, built on the JVM.
-
-    Reads the vector's canonical string form ``(size,[i,...],[v,...])`` or
-    ``[v,...]`` so that long-form features need neither a Python UDF nor a
-    dense copy of a wide vector.
-    """
-    s = F.col(vector_col).cast("string")
-    sparse_idx = F.regexp_extract(s, r"^\(\d+,\[([^\]]*)\],", 1)
-    sparse_val = F.regexp_extract(s, r"\],\[([^\]]*)\]\)$", 1)
-    is_sparse = s.startswith("(")
-    dense_val = F.regexp_extract(s, r"^\[([^\]]*)\]$", 1)
-    idx = F.when(is_sparse, F.split(sparse_idx, ",")).otherwise(
-        F.transform(F.split(dense_val, ","), lambda _, i: i.cast("string")))
-    val = F.when(is_sparse, F.split(sparse_val, ",")).otherwise(F.split(dense_val, ","))
-    pairs = F.arrays_zip(idx.alias("i"), val.alias("v"))
-    structs = F.transform(pairs, lambda p: F.struct(p["i"].try_cast("int").alias(index_name),
-                                                    p["v"].try_cast("double").alias(value_name)))
-    return F.filter(structs, lambda p: p[index_name].isNotNull() & (p[value_name] != 0.0))
+    """Array of ``(index, value)`` structs of an ML vector's non-zero entries, built on the JVM."""
+    vector = F.unwrap_udt(F.col(vector_col))
+    values = vector["values"]
+    indices = F.coalesce(vector["indices"], F.transform(values, lambda _, i: i))
+    entries = F.zip_with(indices, values, lambda i, v: F.struct(i.alias(index_name), v.alias(value_name)))
+    return F.filter(entries, lambda e: e[value_name] != 0.0)
 
 
 def count_vectors_long(docs: DataFrame, vocab: DataFrame, key: str = "review_id",

@@ -27,6 +27,7 @@ MODEL_SEED = 100
 # concurrent fits keep more copies of training rows cached at once; four
 # measured fastest on eight cores.
 DEFAULT_PARALLELISM = 4
+ROWS_PER_FIT_PARTITION = 50_000
 
 
 def lr_estimator(max_iter: int = 20) -> LogisticRegression:
@@ -66,8 +67,8 @@ RECIPES = {"lr": LR, "rf": RF, "nb": NB}
 
 
 def fit_partitions(df: DataFrame) -> int:
-    """Partition count that fixes the row layout of order-sensitive fits (a deployment constant)."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partition count of order-sensitive fits; it follows from the training rows, not from the session."""
+    return max(8, -(-df.count() // ROWS_PER_FIT_PARTITION))
 
 
 def layout_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -113,13 +114,8 @@ def fit_recipe(recipe: Recipe, train: DataFrame, terms: list[str], labels: list[
         rows = vec if laid_out else layout_by_key(vec, key)
         model = est.fit(rows.select(key, "features", "label_idx"))
         return FittedModel(recipe, terms, labels, model, tokens_col)
-    # Iterative fits read their rows several times: vectorize once into a cache.
-    rows = persist(vec.select(key, "features", "label_idx"))
-    try:
-        model = est.fit(rows)
-    finally:
-        rows.unpersist()
-    return FittedModel(recipe, terms, labels, model, tokens_col)
+    # Iterative estimators keep their own copy of the vectors while they fit.
+    return FittedModel(recipe, terms, labels, est.fit(vec.select(key, "features", "label_idx")), tokens_col)
 
 
 def with_label_index(docs: DataFrame, labels: list[str], label_col: str = "label") -> DataFrame:
@@ -160,8 +156,10 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
     aggregation; the fold fits and the refit run concurrently. A fold's score
     is its balanced accuracy, undefined (None) when its held-out part lacks a
     label; ``cv_score`` averages the defined ones. ``training_score`` scores
-    the refit model on the rows it was fitted on.
+    the refit model on the rows it was fitted on. With fewer folds than
+    buckets, buckets are joined.
     """
+    docs = docs.withColumn(fold_col, F.col(fold_col) % n_folds)
     if vocabs is None:
         vocabs = feat.fold_vocabulary_lists(docs, recipe.vocab_size, recipe.min_df, n_folds, fold_col)
     sizes = {r[fold_col]: int(r["n"]) for r in docs.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -214,8 +212,7 @@ def _nb_cross_validate(docs: DataFrame, labels: list[str], fold_ids: list[int],
 
     def scores():
         table, priors = nbf.fold_parameters(docs, vocabs, n_labels, fold_col=fold_col)
-        n_params = sum(len(v) for v in vocabs.values()) * n_labels
-        preds = nbf.fold_predictions(docs, table, priors, n_labels, n_params, key, fold_col)
+        preds = nbf.fold_predictions(docs, table, priors, n_labels, key, fold_col)
         return met.grouped_counts(preds, "fold", "true_label", "prediction")
 
     counts, refit = run_parallel(

@@ -1,11 +1,9 @@
-"""A Parquet table keyed by one column, merged batch by batch: the latest version wins.
+"""A Parquet table keyed by one column, extended batch by batch: the latest version wins.
 
-The table is hash-partitioned on its key into ``n_buckets`` folders. A merge
-touches only the buckets its batch hits: it reads those, keeps the latest
-row per key over old and new rows, stages the result under the table's
-hidden ``_staging`` folder and swaps the touched buckets in with a dynamic
-partition overwrite. Every step is idempotent, so a batch that is retried
-after a failure, or merged twice, leaves the same table.
+A merge only appends its batch, so it costs what the batch holds and leaves
+all earlier files as they are. Readers pick the latest row of each key. A
+batch appears whole or not at all, and one that is merged again after a
+failure changes nothing that readers see.
 """
 
 from __future__ import annotations
@@ -15,52 +13,39 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.session import delete_path, path_exists
-
-BUCKET = "key_bucket"
-# Bucket folders of a keyed table; each merge rewrites only the ones it touches.
-DEFAULT_BUCKETS = 16
+from reviewlab.session import publish, published
 
 
 class KeyedTable:
     """Latest row per ``key`` by ``order``; rows with an equal ``order`` are identical copies."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
-        self.n_buckets = n_buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return bool(published(self.spark, self.path))
+
+    def versions(self) -> DataFrame:
+        """Every row merged so far."""
+        return self.spark.read.parquet(*published(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """The table's rows, without the bucket column."""
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        """The latest row of each key."""
+        return self._latest(self.versions())
 
     def _latest(self, df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns]
-        packed = F.struct(*[F.col(c) for c in cols])
-        return (df.groupBy(self.key).agg(F.max_by(packed, F.col(self.order)).alias("__v"))
-                .select(*[F.col("__v")[c].alias(c) for c in cols]))
+        packed = F.struct(*[F.col(c) for c in df.columns])
+        return df.groupBy(self.key).agg(F.max_by(packed, F.col(self.order)).alias("__v")).select("__v.*")
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge ``batch`` so that each key keeps its row with the greatest ``order``."""
-        incoming = self._latest(batch).withColumn(BUCKET, self._bucket())
-        if not self.exists():
-            incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            return
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-        merged = self._latest(current.unionByName(incoming.select(*current.columns)))
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
-        delete_path(self.spark, staging)
+        """Add ``batch``; an empty one is a valid batch, too."""
+        publish(self.spark, self._latest(batch), f"{self.path}/batch={uuid.uuid4().hex}")
+
+    def compact(self, path: str) -> KeyedTable:
+        """Write the latest rows as a new table at ``path``, for readers to move to when batches have piled up."""
+        compacted = KeyedTable(self.spark, path, self.key, self.order)
+        compacted.merge(self.versions())
+        return compacted

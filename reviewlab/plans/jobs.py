@@ -21,7 +21,7 @@ from reviewlab.operators import features as feat
 from reviewlab.operators import models as mdl
 from reviewlab.operators.upsert import KeyedTable
 from reviewlab.plans import recipes as rc
-from reviewlab.session import new_run_dir, path_exists, spread
+from reviewlab.session import move, new_run_dir, path_exists, publish, published, spread
 from reviewlab.sources import reviews as rv
 from reviewlab.sources import tables as tb
 from reviewlab.sources import tsv
@@ -61,8 +61,11 @@ def classify_files(spark: SparkSession, rated_path: str, unrated_path: str, outp
     ``text<TAB>label`` file to ``output_path`` (failing if it exists) and
     returns ``(text, predicted_label)`` with the text as read.
     """
-    rated = tsv.read_labeled_tsv(spark, rated_path).where(is_valid_rating("rating"))
-    keyed = rated.select(F.xxhash64("rating", "text").alias("review_id"), "text",
+    if path_exists(spark, output_path):
+        raise FileExistsError(f"{output_path} already exists")
+    rated = assign_row_ids(tsv.read_labeled_tsv(spark, rated_path).where(is_valid_rating("rating")),
+                           f"{new_run_dir(spark, 'training_rows')}/rows")
+    keyed = rated.select(F.col("row_id").alias("review_id"), "text",
                          binarize_rating("rating").alias("label"), text_bucket("text").alias("bucket"))
     docs = mdl.persist(rv.with_tokens(spread(keyed)))
     try:
@@ -93,22 +96,21 @@ def merge_feed_by_period(table: KeyedTable, feed: DataFrame, period_col: str = "
                          period: str = "year") -> None:
     """Load a backlog into a keyed table one crawl period at a time, oldest first.
 
-    Periods are discovered with one small aggregation; each merge touches
-    only the key buckets of its own batch.
+    Periods are discovered with one small aggregation; each merge reads its
+    own range of the feed and appends it.
     """
-    unit = F.date_trunc(period, F.col(period_col))
-    periods = [r[0] for r in feed.select(unit.alias("p")).distinct().orderBy("p").collect()]
-    for p in periods:
-        table.merge(feed.where(unit == F.lit(p)))
+    start = F.date_trunc(period, F.col(period_col))
+    periods = [r[0] for r in feed.select(start.alias("p")).distinct().orderBy("p").collect()]
+    for begin, end in zip(periods, [*periods[1:], None]):
+        rows = feed.where(F.col(period_col) >= F.lit(begin))
+        table.merge(rows if end is None else rows.where(F.col(period_col) < F.lit(end)))
 
 
-def upsert_rated(spark: SparkSession, base: str, path: str | None = None, n_buckets: int = 16) -> DataFrame:
-    """Merge the whole rated feed into a curated table by crawl year, then once more (a no-op)."""
+def upsert_rated(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Merge the whole rated feed into a curated table by crawl year."""
     path = path or f"{new_run_dir(spark, 'curated_rated_reviews')}/table"
-    table = KeyedTable(spark, path, "review_id", "crawled_at", n_buckets)
-    feed = tb.rated_reviews(spark, base)
-    merge_feed_by_period(table, feed)
-    table.merge(feed)
+    table = KeyedTable(spark, path, "review_id", "crawled_at")
+    merge_feed_by_period(table, tb.rated_reviews(spark, base))
     return table.read().select(*rv.CURATED_COLUMNS)
 
 
@@ -149,10 +151,9 @@ class IncrementalScorer:
 
     The fitted vocabulary, model and labels are saved under ``root/model``
     on the first run and loaded afterwards. Each run scores only review ids
-    missing from ``root/predictions``, writes them to a hidden pending
-    folder and then renames that folder into the table, so a run stopped at
-    any point leaves either nothing or a complete batch; the next run
-    picks up whatever is missing.
+    missing from ``root/predictions``. Both the model and each batch are
+    written aside and moved into place, so a run stopped at any point leaves
+    them whole or absent; the next run picks up whatever is missing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -162,11 +163,11 @@ class IncrementalScorer:
         self.table_path = f"{self.root}/predictions"
 
     def _save(self, fitted: mdl.FittedModel) -> None:
-        feat.count_vectorizer(fitted.terms, "tokens", "features").write().overwrite().save(
-            f"{self.model_path}/vectorizer")
-        fitted.model.write().overwrite().save(f"{self.model_path}/nb")
-        self.spark.createDataFrame([(json.dumps(fitted.labels),)], "labels string").write.mode(
-            "overwrite").parquet(f"{self.model_path}/labels")
+        aside = f"{self.root}/_unfinished_model_{uuid.uuid4().hex}"
+        feat.count_vectorizer(fitted.terms, "tokens", "features").save(f"{aside}/vectorizer")
+        fitted.model.save(f"{aside}/nb")
+        self.spark.createDataFrame([(json.dumps(fitted.labels),)], "labels string").write.parquet(f"{aside}/labels")
+        move(self.spark, aside, self.model_path)
 
     def _load(self) -> mdl.FittedModel:
         vectorizer = CountVectorizerModel.load(f"{self.model_path}/vectorizer")
@@ -175,49 +176,31 @@ class IncrementalScorer:
         return mdl.FittedModel(mdl.NB, list(vectorizer.vocabulary), labels, nb)
 
     def model(self, rated: DataFrame) -> mdl.FittedModel:
-        if path_exists(self.spark, f"{self.model_path}/labels"):
+        if path_exists(self.spark, self.model_path):
             return self._load()
         with rc.training_set(rated) as (docs, labels):
             fitted = rc.fit_sentiment_nb(docs, labels)
         self._save(fitted)
         return self._load()
 
-    def scored_ids(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.table_path):
-            return None
-        return self.spark.read.parquet(self.table_path).select("review_id")
-
     def run(self, rated: DataFrame, unrated: DataFrame) -> int:
         """Score unrated review ids not yet in the table; returns how many were added."""
         fitted = self.model(rated)
-        todo = rv.latest_per_key(spread(unrated.select("review_id", "text", "crawled_at")))
-        done = self.scored_ids()
-        if done is not None:
-            todo = todo.join(done, "review_id", "left_anti")
-        scored = rc.score_with_nb(fitted, rv.with_tokens(todo), ["review_id"]).select(
+        todo = unrated.select("review_id", "text", "crawled_at")
+        if published(self.spark, self.table_path):
+            todo = todo.join(self.read().select("review_id"), "review_id", "left_anti")
+        scored = rc.score_with_nb(fitted, rv.with_tokens(rv.latest_per_key(todo)), ["review_id"]).select(
             "review_id", "predicted_label", "margin")
-        batch = uuid.uuid4().hex
-        pending = f"{self.table_path}/_pending/{batch}"
-        scored.write.mode("overwrite").parquet(pending)
-        added = self.spark.read.parquet(pending).count()
-        self._publish(pending, f"{self.table_path}/batch={batch}")
-        return added
-
-    def _publish(self, src: str, dst: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-        if not s.getFileSystem(conf).rename(s, d):
-            raise RuntimeError(f"could not publish {src} as {dst}")
+        batch = f"{self.table_path}/batch={uuid.uuid4().hex}"
+        publish(self.spark, scored, batch)
+        return self.spark.read.parquet(batch).count()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select("review_id", "predicted_label", "margin")
+        return self.spark.read.parquet(*published(self.spark, self.table_path))
 
 
 def score_new_reviews(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Run the incremental scorer twice over the feed; the second run adds nothing."""
+    """Score the unrated reviews that the predictions table lacks."""
     scorer = IncrementalScorer(spark, root or new_run_dir(spark, "incremental_scoring"))
-    rated, unrated = tb.rated_reviews(spark, base), tb.unrated_reviews(spark, base)
-    scorer.run(rated, unrated)
-    scorer.run(rated, unrated)
+    scorer.run(tb.rated_reviews(spark, base), tb.unrated_reviews(spark, base))
     return scorer.read()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewlab.operators import features as feat
 from reviewlab.operators import metrics as met
 from reviewlab.operators import models as mdl
-from reviewlab.session import small_table, spread
+from reviewlab.session import checkpoint_root, small_table, spread
 from reviewlab.sources import reviews as rv
 
 HOLDOUT_10 = [9]
@@ -95,7 +95,8 @@ def compare_recipes(docs: DataFrame, labels: list[str], n_folds: int = 10,
     fits in parallel, so the forest's jobs fill the cores that logistic
     regression leaves idle between optimizer steps.
     """
-    wide = feat.bucket_term_stats(docs).persist()
+    docs = docs.withColumn("bucket", F.col("bucket") % n_folds)
+    wide = feat.bucket_term_stats(docs, n_folds=n_folds).persist()
     try:
         vocab_lr_nb = feat.fold_vocabulary_lists(docs, mdl.LR.vocab_size, mdl.LR.min_df, n_folds, wide=wide)
         vocab_rf = feat.fold_vocabulary_lists(docs, mdl.RF.vocab_size, mdl.RF.min_df, n_folds, wide=wide)
@@ -107,12 +108,16 @@ def compare_recipes(docs: DataFrame, labels: list[str], n_folds: int = 10,
         lambda: mdl.cross_validate(docs, mdl.NB, labels, n_folds, vocabs=vocab_lr_nb),
     ], 3)
 
-    def score(r: mdl.CVResult):
-        s = r.training_score if select_by == "training" else r.cv_score
-        return -1.0 if s is None else s
+    return results, best_recipe(results, select_by)
 
-    ranked = sorted(results, key=lambda r: (score(r), TIE_ORDER.index(r.recipe)))
-    return results, ranked[-1].recipe
+
+def best_recipe(results: list[mdl.CVResult], select_by: str) -> str:
+    """The recipe with the highest score; an undefined score ranks last."""
+    def rank(r: mdl.CVResult) -> tuple[float, int]:
+        score = r.training_score if select_by == "training" else r.cv_score
+        return -1.0 if score is None else score, TIE_ORDER.index(r.recipe)
+
+    return max(results, key=rank).recipe
 
 
 def leaderboard(rated: DataFrame, n_folds: int = 10, select_by: str = "training") -> DataFrame:
@@ -174,8 +179,7 @@ def lr_iteration_search(rated: DataFrame, iterations: tuple[int, ...] = (10, 15,
     """Choose LR's iteration limit on one 90/10 validation split, then refit on all rows.
 
     ``(max_iter, validation_score, selected, training_score)``; ties go to
-    the smaller limit. The three validation fits share one vectorized,
-    persisted training part and run concurrently.
+    the smaller limit. The three validation fits run concurrently.
     """
     spark = rated.sparkSession
     with training_set(rated) as (docs, labels):
@@ -284,6 +288,7 @@ def rf_training_predictions(rated: DataFrame) -> DataFrame:
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Run ``df`` once and return its rows from a checkpoint, so later reads do not refit."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

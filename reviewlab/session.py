@@ -12,11 +12,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and checkpoints go here, never to a machine-local
-    temporary folder, so they survive the loss of any executor.
+    temporary folder, so they survive the loss of any executor. In local mode,
+    where all work runs on one machine, it may be unset: a folder beside the
+    warehouse then serves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return root.rstrip("/")
@@ -48,19 +53,37 @@ def spark_parallelism(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder this library created during the current run."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    return bool(fs.exists(hpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def publish(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` aside and move it to ``path`` in one step, so that ``path`` is whole or absent.
+
+    A run that stops before the move leaves only a folder that readers skip.
+    """
+    parent, name = path.rsplit("/", 1)
+    aside = f"{parent}/_unfinished_{name}_{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    move(spark, aside, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise RuntimeError(f"could not publish {source} as {target}")
+
+
+def published(spark: SparkSession, folder: str) -> list[str]:
+    """The whole batches under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [f.getPath().toString() for f in found or []]
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tab-separated review files: readers, a line parser and the predictions writer.
 
 Files are headerless. Rated files hold ``rating<TAB>text`` and unrated files
-``text``. Reading uses Spark's CSV source with a declared all-string schema,
+``text``. Lines are parsed by Spark's CSV parser with a declared all-string schema,
 the defaults of the original job: blank lines are skipped, surplus fields
 dropped, a quoted field may hold tabs and backslash-escaped quotes, and an
 empty field is null.
@@ -9,7 +9,7 @@ empty field is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.functions.ratings import is_valid_rating
@@ -26,12 +26,18 @@ QUARANTINED = "quarantined"
 
 def read_labeled_tsv(spark: SparkSession, path: str) -> DataFrame:
     """``(rating, text)`` rows of every file under ``path``, one per non-blank line."""
-    return spark.read.options(**TSV_OPTIONS).option("recursiveFileLookup", "true").schema(LABELED_SCHEMA).csv(path)
+    return _read_lines(spark, path, LABELED_SCHEMA)
 
 
 def read_unlabeled_tsv(spark: SparkSession, path: str) -> DataFrame:
     """``(text)`` rows of every file under ``path``; the text is kept as read for the output."""
-    return spark.read.options(**TSV_OPTIONS).option("recursiveFileLookup", "true").schema(UNLABELED_SCHEMA).csv(path)
+    return _read_lines(spark, path, UNLABELED_SCHEMA)
+
+
+def _read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parse files whose lines end at a newline only, so that a carriage return inside a line stays in its text."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    return _parse_fields(lines, F.col("value"), schema).select("__fields.*")
 
 
 def parse_tsv_lines(lines: DataFrame, schema: str = LABELED_SCHEMA, line_col: str = "line",
@@ -44,11 +50,13 @@ def parse_tsv_lines(lines: DataFrame, schema: str = LABELED_SCHEMA, line_col: st
     """
     line = F.col(line_col)
     line = F.when(F.col(line_no_col) == 1, F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
-    line = F.regexp_replace(line, "\r$", "")
-    staged = lines.withColumn("__line", line).where(~F.col("__line").rlike("^[\\x00-\\x20]*$"))
-    parsed = staged.withColumn("__fields", F.from_csv(F.col("__line"), schema, {"sep": "\t"}))
     keep = [c for c in lines.columns if c != line_col]
-    return parsed.select(*keep, "__fields.*")
+    return _parse_fields(lines, line, schema).select(*keep, "__fields.*")
+
+
+def _parse_fields(lines: DataFrame, line: Column, schema: str) -> DataFrame:
+    staged = lines.withColumn("__line", F.regexp_replace(line, "\r\\z", "")).where(~F.col("__line").rlike("^[\\x00-\\x20]*$"))
+    return staged.withColumn("__fields", F.from_csv(F.col("__line"), schema, {"sep": "\t"}))
 
 
 def rated_line_statuses(lines: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ def read_feed_stream(spark: SparkSession, folder: str, schema, files_per_batch:
     return reader.parquet(folder)
 
 
-def ingest_rated_stream(stream: DataFrame, curated_path: str, quarantine_path: str, checkpoint_path: str,
-                        n_buckets: int = 16) -> StreamingQuery:
+def ingest_rated_stream(stream: DataFrame, curated_path: str, quarantine_path: str, checkpoint_path: str) -> StreamingQuery:
     """Upsert each rated batch into the curated table; copy bad-rating versions to quarantine.
 
     The curated table keeps, per review, the version with the greatest
@@ -35,7 +34,7 @@ def ingest_rated_stream(stream: DataFrame, curated_path: str, quarantine_path: s
     their own ``batch_id`` folder, overwritten on replay.
     """
     spark = stream.sparkSession
-    curated = KeyedTable(spark, curated_path, "review_id", "crawled_at", n_buckets)
+    curated = KeyedTable(spark, curated_path, "review_id", "crawled_at")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -50,26 +49,25 @@ def ingest_rated_stream(stream: DataFrame, curated_path: str, quarantine_path: s
             .trigger(availableNow=True).start())
 
 
-def score_unrated_stream(stream: DataFrame, model: FittedModel, sink_path: str, checkpoint_path: str,
-                         n_buckets: int = 16) -> StreamingQuery:
-    """Score each newly seen unrated review once and upsert it into a sink keyed by ``review_id``.
+def score_unrated_stream(stream: DataFrame, model: FittedModel, sink_path: str,
+                         checkpoint_path: str) -> StreamingQuery:
+    """Score each newly seen unrated review once and add it to a sink keyed by ``review_id``.
 
-    Re-delivered copies are removed by streaming deduplication on
-    ``review_id`` (state kept without a watermark, so even a very late copy
-    is caught); the model is fitted before the stream starts and applied row
-    by row, so scoring needs no state.
+    Re-delivered copies, however late, are recognised by the ids in the sink,
+    so the stream keeps no state. The model is fitted before it starts.
     """
     spark = stream.sparkSession
-    sink = KeyedTable(spark, sink_path, "review_id", "posted_at", n_buckets)
-    unique = stream.select("review_id", "posted_at", "text").dropDuplicates(["review_id"])
-    scored = score_with_nb(model, rv.with_tokens(unique), ["review_id", "posted_at"]).select(
-        "review_id", "posted_at", "predicted_label", "margin")
+    sink = KeyedTable(spark, sink_path, "review_id", "posted_at")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(batch)
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        if sink.exists():
+            batch = batch.join(sink.versions().select("review_id"), "review_id", "left_anti")
+        unique = batch.dropDuplicates(["review_id"])
+        sink.merge(score_with_nb(model, rv.with_tokens(unique), ["review_id", "posted_at"]).select(
+            "review_id", "posted_at", "predicted_label", "margin"))
 
-    return (scored.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
-            .trigger(availableNow=True).start())
+    return (stream.select("review_id", "posted_at", "text").writeStream.foreachBatch(score_batch)
+            .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
 
 
 def quarantined_versions(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_dataframe_naive_bayes_cv_equals_spark_ml_fits(spark, medium):
     with rc.training_set(tb.rated_reviews(spark, medium)) as (docs, labels):
         vocabs = feat.collect_fold_vocabularies(feat.fold_vocabularies(docs, 300, 5, 10))
         table, priors = nbf.fold_parameters(docs, vocabs, 2)
-        preds = nbf.fold_predictions(docs, table, priors, 2, 10 ** 6)
+        preds = nbf.fold_predictions(docs, table, priors, 2)
         fast = {(r["review_id"], r["fold"]): r["prediction"] for r in preds.collect()}
         for f in [2, 7]:
             model = mdl.fit_recipe(mdl.NB, docs.where(F.col("bucket") != f), vocabs[f], labels)
@@ -66,13 +66,16 @@ def test_dataframe_naive_bayes_cv_equals_spark_ml_fits(spark, medium):
         assert abs(priors[(-1, 0)] - pi[0]) < 1e-12 and abs(priors[(-1, 1)] - pi[1]) < 1e-12
 
 
-def test_forest_is_reproducible_across_input_partitionings(spark, medium):
+def test_forest_depends_on_neither_partitioning_nor_session(spark, medium):
     from reviewlab.plans import recipes as rc
     from reviewlab.sources import tables as tb
     with rc.training_set(tb.rated_reviews(spark, medium)) as (docs, labels):
         terms = feat.vocabulary_terms(feat.build_vocabulary(docs, 200, 7))
         a = mdl.fit_recipe(mdl.RF, docs.repartition(3), terms, labels)
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", "9")
         b = mdl.fit_recipe(mdl.RF, docs.repartition(11, "bucket"), terms, labels)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
         pa = {r["review_id"]: r["prediction"] for r in a.transform(docs).select("review_id", "prediction").collect()}
         pb = {r["review_id"]: r["prediction"] for r in b.transform(docs).select("review_id", "prediction").collect()}
         assert pa == pb

@@ -38,7 +38,7 @@ def test_versions_and_latest_rows(spark):
 
 def test_keyed_table_merges_out_of_order_and_is_idempotent(spark, tmp_path):
     feed = spark.createDataFrame(FEED, SCHEMA)
-    table = KeyedTable(spark, str(tmp_path / "curated"), "review_id", "crawled_at", n_buckets=4)
+    table = KeyedTable(spark, str(tmp_path / "curated"), "review_id", "crawled_at")
     table.merge(feed.where(F.col("crawled_at") > t(5)))
     table.merge(feed.where(F.col("crawled_at") <= t(5)))
     first = sorted(tuple(r) for r in table.read().select(*rv.CURATED_COLUMNS).collect())

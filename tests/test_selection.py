@@ -1,8 +1,10 @@
 import math
 
+import pytest
 from reviewlab.functions.ratings import binarize_rating
 from reviewlab.operators import features as feat
 from reviewlab.operators import models as mdl
+from reviewlab.plans import jobs
 from reviewlab.plans import recipes as rc
 from reviewlab.sources import reviews as rv
 
@@ -43,9 +45,22 @@ def test_selection_by_training_or_cv_score(spark):
     results = [mdl.CVResult("lr", [], 0.5, 0.9, None, 1), mdl.CVResult("rf", [], 0.6, 0.7, None, 1),
                mdl.CVResult("nb", [], 0.7, 0.8, None, 1)]
 
-    def pick(by):
-        key = (lambda r: r.training_score) if by == "training" else (lambda r: r.cv_score)
-        return sorted(results, key=lambda r: (key(r), rc.TIE_ORDER.index(r.recipe)))[-1].recipe
+    assert rc.best_recipe(results, "training") == "lr"
+    assert rc.best_recipe(results, "cv") == "nb"
+    tied = [mdl.CVResult(name, [], None, 0.5, None, 1) for name in ("nb", "lr", "rf")]
+    assert rc.best_recipe(tied, "training") == "nb"
 
-    assert pick("training") == "lr"
-    assert pick("cv") == "nb"
+
+def test_files_with_repeated_rows_score_every_row(spark, tmp_path, monkeypatch):
+    # Made-up reviews; each line occurs three times.
+    lines = [f"{5 if i % 2 else 1}\t{'good tasty' if i % 2 else 'bad cold'} food{i // 4}" for i in range(24)] * 3
+    (tmp_path / "rated.tsv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "unrated.tsv").write_text("tasty food1\ncold food2\n")
+    compared = []
+    compare = rc.compare_recipes
+    monkeypatch.setattr(rc, "compare_recipes", lambda docs, *a: compared.append(docs.select("review_id").distinct().count()) or compare(docs, *a))
+    out = jobs.classify_files(spark, str(tmp_path / "rated.tsv"), str(tmp_path / "unrated.tsv"), str(tmp_path / "out"), n_folds=5)
+    assert compared == [72] and out.count() == 2
+    with pytest.raises(FileExistsError):
+        jobs.classify_files(spark, str(tmp_path / "rated.tsv"), str(tmp_path / "unrated.tsv"), str(tmp_path / "out"))
+    assert len(compared) == 1

@@ -76,9 +76,7 @@ def test_stop_words_keep_order_and_repeats_and_ignore_case(spark):
     assert out == ["Food", "food", "dont"]
 
 
-def test_large_stop_list_takes_the_join_path(spark, monkeypatch):
-    from reviewlab.functions import stopwords
-    monkeypatch.setattr(stopwords, "MAX_INLINE_STOP_WORDS", 3)
+def test_stop_words_from_a_table(spark):
     df = spark.createDataFrame([(["b", "x", "a", "x", "", "the"],), (None,), ([],)], "t array<string>")
     extra = spark.createDataFrame([("A",), ("b",), ("c",), ("d",), (None,)], "word string")
     out = remove_stop_words(df, "t", "f", extra_words=extra).select("f").collect()

@@ -13,6 +13,11 @@ def test_tsv_reader_follows_csv_defaults(spark, tmp_path):
         ("5", "ok"), ("1", None), ("2", "a\tb"), ("3", "x"), ("4", None), (" 5", 'say "hi"')]
 
 
+def test_carriage_return_inside_a_line_is_text(spark, tmp_path):
+    (tmp_path / "a.tsv").write_bytes(b"5\tgood\rfood\r\n1\tbad\n")
+    assert [tuple(r) for r in tsv.read_labeled_tsv(spark, str(tmp_path)).collect()] == [("5", "good\rfood"), ("1", "bad")]
+
+
 def test_line_parser_agrees_with_file_reader(spark, tmp_path):
     lines = ["﻿rating\ttext", "5\tok", "1\t", "", "\t", "2\t\"a\tb\"", "3\tx\ty", "4", "cont line",
              " 5\tpadded"]

@@ -97,7 +97,7 @@ def write_training_order(docs: DataFrame, path: str, key: str, sequence_tokens:
     def unpack(packed: pd.Series) -> pd.Series:
         return packed.map(zstandard.ZstdDecompressor().decompress)
 
-    placed = sequences.join(ahead, "part").withColumn("slot", slot_of(F.col("nth") + F.col("ahead"))).withColumn(
+    placed = sequences.join(F.broadcast(ahead), "part").withColumn("slot", slot_of(F.col("nth") + F.col("ahead"))).withColumn(
         "shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
     if total:
         n_shards = -(-total // shard_sequences)

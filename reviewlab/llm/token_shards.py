@@ -43,7 +43,7 @@ def cut_sequences(docs: DataFrame, sequence_tokens: int, end_id: int, vocabulary
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, part = load_encoder(vocabulary), zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId()
+        encoder, packer, part = load_encoder(vocabulary), zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
         if encoder.max_token_value >= 1 << 16:
             raise ValueError("ids of this vocabulary do not fit into 16 bits")
         waiting, owners, nth = np.zeros(0, "<u2"), [], 0

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewlab.llm.hashing import SubstringHashes
-from reviewlab.llm.storage import map_rows, stored
+from reviewlab.llm.storage import discard, map_rows, stored
 
 PREFIX = 32
 BLOCK = 16
@@ -85,6 +85,7 @@ class SuffixIndex:
 
     levels: list[tuple[int, DataFrame]] = field(default_factory=list)
     repeated: list[DataFrame] = field(default_factory=list)
+    arrays: list[DataFrame] = field(default_factory=list)
 
     def add(self, suffixes: DataFrame) -> None:
         """Store a batch as a suffix array, and merge-scan it with all levels for suffixes that they share."""
@@ -92,10 +93,12 @@ class SuffixIndex:
         self.repeated.append(batch.where("n > 1").select("suffix"))
         self.repeated += [batch.select("suffix").join(level.select("suffix"), "suffix") for _, level in self.levels]
         self.levels.append((1, batch))
+        self.arrays.append(batch)
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
             merged = older.unionByName(newer).groupBy("suffix").agg(F.sum("n").alias("n")).sortWithinPartitions("suffix")
             self.levels.append((2 * size, stored(merged, "suffix_array")))
+            self.arrays.append(self.levels[-1][1])
 
     def repeated_suffixes(self) -> DataFrame:
         """Every suffix found at two places or more, within a batch or across batches."""
@@ -201,6 +204,7 @@ def repeated_windows(stretches: DataFrame, texts: DataFrame, length: int) -> Dat
 
     all_windows = F.array(F.struct(F.lit(0).alias("first"), F.col("windows").alias("n")))
     verdicts = stored(kinds.select(*place, "copies").join(found, place, "left").where("copies > 1 or parts is not null"), "verdicts")
+    discard(kinds, mixed, content, blocks, same, unclear, single, equal)
     spans = stretches.join(verdicts, place).select(
         "text_key", "start", F.inline(F.when(F.col("copies") > 1, all_windows).otherwise(F.col("parts"))))
     begin = F.col("start") + F.col("first")
@@ -243,7 +247,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, n_batches: int = 2) -> Da
     index = SuffixIndex()
     for number in range(n_batches):
         index.add(stretches.where(F.pmod("text_key", F.lit(n_batches)) == number).select("suffix"))
-    again = stored(stretches.join(index.repeated_suffixes(), "suffix"), "repeated_stretches")
+    repeated = index.repeated_suffixes()
+    again = stored(stretches.join(repeated, "suffix"), "repeated_stretches")
+    discard(stretches, repeated, *index.arrays)
     spans = repeated_windows(again, texts, length)
     per_text = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return map_rows(texts.join(per_text, "text_key", "left").select("doc_id", "text", "spans"), lambda: clean, CLEANED)

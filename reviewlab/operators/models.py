@@ -9,7 +9,8 @@ out by key first, so reruns give the same model on any input partitioning.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -30,14 +31,14 @@ DEFAULT_PARALLELISM = 4
 ROWS_PER_FIT_PARTITION = 50_000
 
 
-def lr_estimator(max_iter: int = 20) -> LogisticRegression:
+def lr_estimator(max_iter: int = 20, reg_param: float = 0.3) -> LogisticRegression:
     """L2-regularized logistic regression: binomial for two classes, multinomial for more."""
-    return LogisticRegression(maxIter=max_iter, regParam=0.3, elasticNetParam=0.0)
+    return LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0)
 
 
-def rf_estimator(num_trees: int = 10) -> RandomForestClassifier:
-    """Bootstrapped trees with Gini impurity, depth 5 and 32 bins, seeded."""
-    return RandomForestClassifier(numTrees=num_trees, maxDepth=5, maxBins=32, impurity="gini", seed=MODEL_SEED)
+def rf_estimator(num_trees: int = 10, max_depth: int = 5, max_bins: int = 32) -> RandomForestClassifier:
+    """Bootstrapped trees with Gini impurity, seeded."""
+    return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=MODEL_SEED)
 
 
 def nb_estimator(smoothing: float = 1.0) -> NaiveBayes:
@@ -66,6 +67,11 @@ NB = Recipe("nb", 10000, 5, nb_estimator)
 RECIPES = {"lr": LR, "rf": RF, "nb": NB}
 
 
+def variant(recipe: Recipe, **settings) -> Recipe:
+    """The recipe with other settings of its estimator, such as ``reg_param`` or ``max_depth``."""
+    return replace(recipe, make=partial(recipe.make, **settings))
+
+
 def fit_partitions(df: DataFrame) -> int:
     """Partition count of order-sensitive fits; it follows from the training rows, not from the session."""
     return max(8, -(-df.count() // ROWS_PER_FIT_PARTITION))

@@ -120,6 +120,27 @@ def best_recipe(results: list[mdl.CVResult], select_by: str) -> str:
     return max(results, key=rank).recipe
 
 
+def tune(docs: DataFrame, labels: list[str], grids: dict[str, dict[str, mdl.Recipe]],
+         n_folds: int = 10) -> tuple[dict[tuple[str, str], mdl.CVResult], dict[str, mdl.CVResult]]:
+    """Cross-validate every setting of each model's grid.
+
+    Returns the results by (model, setting) and each model's best one, whose
+    ``model`` is refitted on all rows. Ties go to the setting listed first; an
+    undefined score ranks last. Settings with equal vocabularies share them.
+    """
+    vocabs: dict[tuple[int, int], dict[int, list[str]]] = {}
+    results = {}
+    for model, grid in grids.items():
+        for setting, recipe in grid.items():
+            size = recipe.vocab_size, recipe.min_df
+            if size not in vocabs:
+                vocabs[size] = feat.fold_vocabulary_lists(docs, *size, n_folds)
+            results[model, setting] = mdl.cross_validate(docs, recipe, labels, n_folds, vocabs=vocabs[size])
+    best = {model: max((results[model, setting] for setting in grid), key=lambda r: -1.0 if r.cv_score is None else r.cv_score)
+            for model, grid in grids.items()}
+    return results, best
+
+
 def leaderboard(rated: DataFrame, n_folds: int = 10, select_by: str = "training") -> DataFrame:
     """``(model, cv_score, training_score, selected)`` for the three candidates."""
     spark = rated.sparkSession
@@ -283,10 +304,10 @@ def rf_training_predictions(rated: DataFrame) -> DataFrame:
         out = fitted.transform(docs).select(
             "review_id", feat.decode_labels(labels, "prediction").alias("predicted_label"),
             prob.cast("double").alias("prob_positive"))
-        return _materialize(out)
+        return materialize(out)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Run ``df`` once and return its rows from a checkpoint, so later reads do not refit."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -326,7 +347,7 @@ def score_unrated(rated: DataFrame, unrated: DataFrame) -> DataFrame:
         fitted = fit_sentiment_nb(docs, labels)
         prepared = rv.prepare_unlabeled(unrated)
         out = score_with_nb(fitted, prepared, ["review_id"]).select("review_id", "predicted_label", "margin")
-        return _materialize(out)
+        return materialize(out)
 
 
 def score_unrated_distinct(rated: DataFrame, unrated: DataFrame,
@@ -341,7 +362,7 @@ def score_unrated_distinct(rated: DataFrame, unrated: DataFrame,
         distinct = rv.latest_per_key(spread(unrated.select("review_id", "text", *extra, "crawled_at")))
         prepared = rv.with_tokens(distinct)
         out = score_with_nb(fitted, prepared, ["review_id", *extra])
-        return _materialize(out), labels
+        return materialize(out), labels
 
 
 def negative_reviews(rated: DataFrame, unrated: DataFrame) -> DataFrame:
@@ -350,7 +371,7 @@ def negative_reviews(rated: DataFrame, unrated: DataFrame) -> DataFrame:
         fitted = fit_sentiment_nb(docs, labels)
         prepared = rv.prepare_unlabeled(unrated)
         out = score_with_nb(fitted, prepared, ["review_id", "text"])
-        return _materialize(out.where(F.col("predicted_label") == NEGATIVE).select("review_id", "text"))
+        return materialize(out.where(F.col("predicted_label") == NEGATIVE).select("review_id", "text"))
 
 
 def top_confident(rated: DataFrame, unrated: DataFrame, k: int = 10) -> DataFrame:
@@ -389,7 +410,7 @@ def nb_holdout_labels(rated: DataFrame) -> DataFrame:
         fitted = mdl.fit_recipe(mdl.NB, train, _train_vocab(train, mdl.NB), labels)
         out = score_with_nb(fitted, test, ["review_id", "label"]).select(
             "review_id", F.col("label").alias("true_label"), "predicted_label")
-        return _materialize(out)
+        return materialize(out)
 
 
 def holdout_confusion(rated: DataFrame) -> DataFrame:
@@ -443,7 +464,7 @@ def term_polarity(rated: DataFrame) -> DataFrame:
         out = ratios.join(occ, "term", "left").select(
             "term", "log_ratio", F.coalesce("n_positive", F.lit(0)).alias("n_positive"),
             F.coalesce("n_negative", F.lit(0)).alias("n_negative"))
-        return _materialize(out)
+        return materialize(out)
 
 
 def misclassified_holdout(rated: DataFrame) -> DataFrame:
@@ -454,4 +475,4 @@ def misclassified_holdout(rated: DataFrame) -> DataFrame:
         out = score_with_nb(fitted, test, ["review_id", "label", "text"]).where(
             F.col("predicted_label") != F.col("label")).select(
             "review_id", F.col("label").alias("true_label"), "predicted_label", "margin", "text")
-        return _materialize(out)
+        return materialize(out)

@@ -229,6 +229,12 @@ RESTAURANT_SENTIMENT = (
     "count(*) FILTER (WHERE predicted_label = '1') / count(*) AS positive_share "
     "FROM rows JOIN scored_l USING (rid) GROUP BY restaurant_id")
 
+RATING_DRIFT = (
+    f"WITH months AS (SELECT restaurant_id, CAST(date_trunc('month', crawled_at) AS DATE) AS month, count(*) AS n_reviews, "
+    f"count(*) FILTER (WHERE rating IN ('4', '5')) AS n_positive FROM ({CURRENT_RATED}) WHERE {VALID} GROUP BY ALL) "
+    "SELECT *, n_positive / n_reviews AS positive_share, n_positive / n_reviews "
+    "- lag(n_positive / n_reviews) OVER (PARTITION BY restaurant_id ORDER BY month) AS share_change FROM months")
+
 INCREMENTAL_NB_SCORES = (
     f"WITH {_nb_model(f'SELECT * FROM ({TRAINING_DOCS})')}, {_nb_scores(_DISTINCT_UNRATED)} "
     "SELECT rows.review_id, predicted_label, margin FROM rows JOIN scored_l USING (rid)")

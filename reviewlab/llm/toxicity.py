@@ -75,7 +75,7 @@ class Lexicon:
 
 
 def matched_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
-    """The weight of each entry found, once; a word counts by its heaviest, unless a harmless phrase covers it."""
+    """The summed weight of all different words with an entry; a word counts by its heaviest, unless a harmless phrase covers it."""
     words: dict[int, tuple[float, str]] = {}
     exempt: list[tuple[int, int]] = []
     for end, (length, weight) in automaton.iter(folded):
@@ -83,7 +83,8 @@ def matched_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
         if weight is None:
             exempt.append((start, end))
         else:
-            words[start] = max((weight, folded[start:end + 1]), words.get(start, (0.0, "")))
+            word = folded[start:folded.index(" ", start + 1)]
+            words[start] = max((weight, word), words.get(start, (0.0, "")))
     return sum(w for w, _ in {found for start, found in words.items() if not any(a <= start < b for a, b in exempt)})
 
 
@@ -119,13 +120,13 @@ def count_terms(sample: DataFrame, shortest: int, longest: int) -> DataFrame:
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int = 3000, min_evidence: float = 25.0,
-                  min_weight: float = 3.0, shortest: int = 3, longest: int = 8) -> Lexicon:
+def learn_lexicon(sample: DataFrame, max_terms: int = 3000, min_evidence: float = 12.0,
+                  min_weight: float = 4.0, shortest: int = 3, longest: int = 8) -> Lexicon:
     """The ``max_terms`` entries that toxic texts hold far more often than chance explains.
 
     Evidence is the likelihood-ratio statistic of the entry against the share
-    of toxic texts; the weight is the smoothed log-odds. A weight of 3 means
-    that toxic texts hold the entry 20 times as often.
+    of toxic texts; the weight is the smoothed log-odds. A weight of 4 means
+    that toxic texts hold the entry 55 times as often.
     """
     totals = {bool(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = totals.get(True, 0), totals.get(False, 0)

@@ -31,6 +31,8 @@ PATTERN = re.compile(r"""
   | (?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-])
   | (?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
   | (?<!\w)(?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
+  | (?<!\w)(?P<access_key>A(?:KIA|SIA)[A-Z0-9]{16})(?!\w)
+  | (?<![A-Za-z0-9])(?P<password>(?:[Pp]ass(?:word|wd)|PASS(?:WORD|WD)|pwd|PWD)["']?[ ]?[=:][ ]?["']?[^\s"'<>]{6,128})
   | (?<!\w)(?P<secret>[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)
   | (?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\d{3}-\d{3}-\d{4})(?!\w)
   | (?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-]|\.\d)
@@ -61,7 +63,7 @@ class Pseudonymiser:
         self.cipher = lru_cache(maxsize=4096)(lambda kind, size: NumberCipher(size, f"{key}/{kind}"))
         self.kinds: dict[str, Callable[[str], str | None]] = {
             "email": self._email, "ip": self._ip, "date": self._date, "ssn": self._digits, "iban": self._iban,
-            "secret": self._secret, "phone": self._phone, "card": self._card}
+            "access_key": self._access_key, "password": self._password, "secret": self._secret, "phone": self._phone, "card": self._card}
 
     def _spell(self, kind: str, value: str, alphabets: tuple[str, ...]) -> str:
         """Permute the characters found in ``alphabets`` within their own one; all others stay."""
@@ -127,6 +129,15 @@ class Pseudonymiser:
         name, domain = value.split("@")
         return f"{self._spell('email', name, ALPHABETS)}@{domain}"
 
+    def _access_key(self, value: str) -> str:
+        """The four letters that tell the kind of key stay."""
+        return value[:4] + self._spell("access_key", value[4:], ALPHABETS)
+
+    def _password(self, value: str) -> str | None:
+        """What follows the sign is replaced; without a digit it is more likely a word of the sentence."""
+        name, secret = re.fullmatch(r"""(\w+["']?[ ]?[=:][ ]?["']?)(.+)""", value).groups()
+        return name + self._spell("password", secret, ALPHABETS) if re.search(r"\d", secret) else None
+
     def _secret(self, value: str) -> str | None:
         if not re.search(r"\d", value) or not re.search(r"[A-Fa-f]", value):
             return None

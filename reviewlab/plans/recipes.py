@@ -45,7 +45,6 @@ def _one_row(spark, values: dict, schema: str) -> DataFrame:
     return small_table(spark, [tuple(values.values())], schema)
 
 
-
 def _split(docs: DataFrame, holdout: list[int]):
     test = F.col("bucket").isin(holdout)
     return docs.where(~test), docs.where(test)
@@ -345,33 +344,28 @@ def score_unrated(rated: DataFrame, unrated: DataFrame) -> DataFrame:
     """``(review_id, predicted_label, margin)`` for every unrated row, copies kept."""
     with training_set(rated) as (docs, labels):
         fitted = fit_sentiment_nb(docs, labels)
-        prepared = rv.prepare_unlabeled(unrated)
-        out = score_with_nb(fitted, prepared, ["review_id"]).select("review_id", "predicted_label", "margin")
-        return materialize(out)
+    return score_with_nb(fitted, rv.prepare_unlabeled(unrated), ["review_id"]).select("review_id", "predicted_label", "margin")
 
 
 def score_unrated_distinct(rated: DataFrame, unrated: DataFrame,
                            extra: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Scores of one row per distinct unrated review (copies are identical), with ``extra`` columns.
 
-    Returns the materialized scores and the sentiment labels in index order.
+    Returns the scores and the sentiment labels in index order.
     """
     extra = extra or []
     with training_set(rated) as (docs, labels):
         fitted = fit_sentiment_nb(docs, labels)
-        distinct = rv.latest_per_key(spread(unrated.select("review_id", "text", *extra, "crawled_at")))
-        prepared = rv.with_tokens(distinct)
-        out = score_with_nb(fitted, prepared, ["review_id", *extra])
-        return materialize(out), labels
+    distinct = rv.latest_per_key(spread(unrated.select("review_id", "text", *extra, "crawled_at")))
+    return score_with_nb(fitted, rv.with_tokens(distinct), ["review_id", *extra]), labels
 
 
 def negative_reviews(rated: DataFrame, unrated: DataFrame) -> DataFrame:
     """Unrated rows predicted negative, with their text as stored (copies kept)."""
     with training_set(rated) as (docs, labels):
         fitted = fit_sentiment_nb(docs, labels)
-        prepared = rv.prepare_unlabeled(unrated)
-        out = score_with_nb(fitted, prepared, ["review_id", "text"])
-        return materialize(out.where(F.col("predicted_label") == NEGATIVE).select("review_id", "text"))
+    scored = score_with_nb(fitted, rv.prepare_unlabeled(unrated), ["review_id", "text"])
+    return scored.where(F.col("predicted_label") == NEGATIVE).select("review_id", "text")
 
 
 def top_confident(rated: DataFrame, unrated: DataFrame, k: int = 10) -> DataFrame:

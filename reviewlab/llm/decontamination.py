@@ -2,13 +2,17 @@
 
 Words are compared through spaced seeds: masks over a short window that
 ignore some of its positions, so a replaced word spoils only the seeds that
-look at it. Seeds that a document shares with an item are joined, and the
-text around each hit is compared word by word with the item.
+look at it. The masks are chosen so that no allowed placement of replaced
+words spoils all seeds of a passage. Seeds that a document shares with an item
+are joined, and the text around each hit is compared word by word with the item.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +22,13 @@ from pyspark.sql import functions as F
 from reviewlab.llm.hashing import mix, word_hashes
 from reviewlab.llm.storage import map_rows, stored
 
-#: 1: the word must agree; 0: any word will do.
-MASKS = ("1101100111", "1110010111", "1011110011")
-SPAN = len(MASKS[0])
 MIN_ITEM_WORDS = 5
 
+#: Masks look at this many words if they can: fewer words bring more chance hits.
+SEED_WORDS = 6
+#: The most masks for passages of one length.
+MOST_MASKS = 16
+
 #: Size of the filter of benchmark seeds that every task holds: 2 MB.
 FILTER_BITS = 24
 
@@ -33,9 +39,27 @@ SEEDS = pa.schema([("seed", pa.int64()), ("owner", pa.int64()), ("place", pa.int
 FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("word", pa.int64())])
 
 
-def seed_masks(lengths: set[int]) -> list[str]:
-    """The masks, and for items shorter than a mask its beginnings of their lengths."""
-    return sorted({mask[:n] for n in lengths for mask in MASKS})
+def seed_masks(length: int, min_similarity: float) -> list[str]:
+    """Masks of which at least one fits every allowed change of a passage of ``length`` words.
+
+    1: the word must agree; 0: any word will do. If ``replaced`` words may
+    differ, then of ``replaced + whole`` blocks of the passage at least
+    ``whole`` agree. There is a mask for every choice of that many blocks;
+    choices that differ only in where they begin share one.
+    """
+    replaced = sum((length - n) / length >= min_similarity for n in range(1, length))
+
+    def n_masks(whole: int) -> int:
+        return math.comb(replaced + whole - 1, replaced)
+
+    def words(whole: int) -> int:
+        return min(SEED_WORDS, length // (replaced + whole) * whole)
+
+    whole = max((n for n in range(1, length - replaced + 1) if n == 1 or n_masks(n) <= MOST_MASKS),
+                key=lambda n: (words(n), -n_masks(n)))
+    block = length // (replaced + whole)
+    return ["".join("01"[i in (0, *others)] * block for i in range(max(others, default=0) + 1))
+            for others in combinations(range(1, replaced + whole), whole - 1)]
 
 
 def spaced_seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -43,20 +67,25 @@ def spaced_seeds(words: np.ndarray, mask: str) -> np.ndarray:
     n = len(words) - len(mask) + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    total = np.full(n, int(mask, 2) + (len(mask) << 32), np.uint64)
+    total = np.full(n, zlib.crc32(mask.encode()), np.uint64)
     for i, looked_at in enumerate(mask):
         if looked_at == "1":
             total = total * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
     return mix(total)
 
 
-def seed_rows(masks: list[str]) -> Callable[[int, list[int]], Iterator[tuple]]:
-    """(seed, owner, place) of every window and mask of the owner's words."""
+def seed_rows(masks_of: Callable[[int], list[str]], table: np.ndarray | None = None) -> Callable[[int, list[int]], Iterator[tuple]]:
+    """(seed, owner, place) of every window of the owner's words and every mask for their number.
+
+    With ``table``, a filter of seeds, only of those that pass it.
+    """
 
     def rows(owner: int, words: list[int]) -> Iterator[tuple]:
         hashes = np.array(words, np.int64).view(np.uint64)
-        for mask in masks:
-            for place, seed in enumerate(spaced_seeds(hashes, mask).view(np.int64).tolist()):
+        for mask in masks_of(len(words)):
+            seeds = spaced_seeds(hashes, mask)
+            places = np.arange(len(seeds)) if table is None else np.flatnonzero(passes(table, seeds))
+            for place, seed in zip(places.tolist(), seeds[places].view(np.int64).tolist()):
                 yield seed, owner, place
 
     return rows
@@ -98,7 +127,7 @@ def candidate_passages(docs: DataFrame, masks: list[str], table: np.ndarray, rea
                 hit[:len(seeds)] |= passes(table, seeds)
             places = np.flatnonzero(hit)
             for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1) if len(places) else ():
-                first, end = max(0, group[0] - reach), group[-1] + SPAN + reach
+                first, end = max(0, group[0] - reach), group[-1] + reach
                 yield doc_id, int(first), words[first:end].view(np.int64).tolist()
 
         return passages
@@ -137,14 +166,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 20, m
         (item_id, word_hashes(text or "").view(np.int64).tolist())], ITEMS)
     items = stored(items.where(F.size("item_words") >= MIN_ITEM_WORDS).withColumn(
         "item", F.monotonically_increasing_id()), "benchmark_items")
-    lengths = items.select(F.least(F.size("item_words"), F.lit(SPAN)).alias("n")).distinct().collect()
-    masks = seed_masks({r["n"] for r in lengths})
-    item_seeds = stored(map_rows(items.select("item", "item_words"), lambda: seed_rows(masks), SEEDS), "benchmark_seeds")
+    lengths = items.select(F.least(F.size("item_words"), F.lit(passage_words)).alias("n")).distinct().collect()
+    masks_by_length = {r["n"]: seed_masks(r["n"], min_similarity) for r in lengths}
+    masks = sorted({mask for of_length in masks_by_length.values() for mask in of_length})
+    item_seeds = stored(map_rows(items.select("item", "item_words"), lambda: seed_rows(
+        lambda n_words: masks_by_length[min(n_words, passage_words)]), SEEDS), "benchmark_seeds")
 
     table = seed_filter(item_seeds)
     passages = stored(candidate_passages(docs, masks, table, passage_words).withColumn(
         "passage", F.monotonically_increasing_id()), "candidate_passages")
-    seeds = map_rows(passages.select("passage", "words"), lambda: seed_rows(masks), SEEDS)
+    seeds = map_rows(passages.select("passage", "words"), lambda: seed_rows(lambda n_words: masks, table), SEEDS)
     hits = (seeds.select("seed", F.col("owner").alias("passage"), F.col("place").alias("at"))
             .join(item_seeds.select("seed", F.col("owner").alias("item"), "place"), "seed")
             .select("passage", "item", (F.col("at") - F.col("place")).alias("shift")).distinct())

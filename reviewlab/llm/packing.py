@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlab.llm.storage import map_rows, stored
-from reviewlab.llm.tokens import DEFAULT_VOCABULARY, load_encoder
+from reviewlab.llm.tokens import DEFAULT_VOCABULARY, load_encoder, token_ids
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64())])
@@ -160,7 +160,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str
         encoder = load_encoder(vocabulary)
 
         def pieces(doc_id: int | None, text: str | None) -> Iterator[tuple]:
-            ids = np.append(encoder.encode_to_numpy(text or ""), end_id).astype("<u4")
+            ids = np.append(token_ids(encoder, text), end_id).astype("<u4")
             for piece, end in enumerate(range(len(ids), 0, -capacity)[::-1]):
                 begin = max(0, end - capacity)
                 yield doc_id, piece, begin, end - begin, zlib.crc32(ids[begin:end].tobytes())

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewlab.llm.feistel import permute_indexes
 from reviewlab.llm.storage import stored, to_batch
-from reviewlab.llm.tokens import DEFAULT_VOCABULARY, load_encoder
+from reviewlab.llm.tokens import DEFAULT_VOCABULARY, load_encoder, token_ids
 
 #: Closes each record; read as an unsigned 16-bit integer it is one more column, 2573.
 RECORD_END = "\r\n"
@@ -55,7 +55,7 @@ def cut_sequences(docs: DataFrame, sequence_tokens: int, end_id: int, vocabulary
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or ""), end_id).astype("<u2")
+                ids = np.append(token_ids(encoder, text.as_py()), end_id).astype("<u2")
                 waiting, owners = np.concatenate([waiting, ids]), [*owners, doc_id]
                 full = len(waiting) // sequence_tokens
                 for chunk in waiting[:full * sequence_tokens].reshape(full, sequence_tokens):

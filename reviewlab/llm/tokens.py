@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 
+import numpy as np
 import tiktoken
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -16,9 +18,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def load_encoder(vocabulary: str = DEFAULT_VOCABULARY) -> tiktoken.Encoding:
     """The encoder of a rank file: an absolute path, or a name under this process's TOKENIZER_DIR.
 
-    Strings that look like special tokens are encoded as ordinary text.
+    Its added tokens come from the JSON file of the same name beside it.
     """
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as settings:
+        added = {token["content"]: token["id"] for token in json.load(settings)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """The ids of a text; an added token that stands in it, such as ``<|endoftext|>``, is one id."""
+    return encoder.encode_to_numpy(text or "", allowed_special="all")

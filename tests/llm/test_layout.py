@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reviewlab.llm import chat
@@ -94,6 +95,18 @@ def test_packed_documents_hold_all_tokens(spark):
     assert pack_documents(documents(spark, []), capacity=64).count() == 0
 
 
+def test_packed_ids_are_those_of_the_tokenizer_file(spark):
+    # Made-up texts, as a crawl may hold them.
+    texts = ["one<|endoftext|>two", "<|endoftext|>", "a  <|endoftext|>  b\n\n<|endoftext|><|endoftext|>\n", "<|endoftext |> <|ENDOFTEXT|>",
+             "it's 12 <|endoftext|>'s  ", "plain  text\n", ""]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert expected[0] == [505, 50256, 11545, 2]
+    rows = pack_documents(documents(spark, enumerate(texts)), capacity=64).collect()
+    assert sorted((r["doc_id"], r["length"], r["ids_crc32"]) for r in rows) == [
+        (i, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, ids in enumerate(expected)]
+
+
 def test_shards_are_balanced_and_slots_gapless(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(16, 900)) for i in range(3000)] + [(None, 50), (7, 50), (7, 50)]

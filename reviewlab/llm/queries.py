@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.llm.decontamination import find_leaks
+from reviewlab.llm.fill_in_middle import fill_in_middle, restore_text
 from reviewlab.llm.packing import pack_documents
+from reviewlab.llm.pieces import decode_pieces, encode_pieces
 from reviewlab.llm.pseudonyms import pseudonymise
 from reviewlab.llm.quality import judge_quality
 from reviewlab.llm.repeats import remove_repeats
 from reviewlab.llm.sharding import assign_shards
 from reviewlab.llm.simhash import near_duplicates
+from reviewlab.llm.spelling import spelling_variants, words_of
 from reviewlab.llm.token_shards import write_training_order
 from reviewlab.llm.toxicity import fit_toxicity
 from reviewlab.session import new_run_dir
@@ -21,6 +24,8 @@ ROW_OVERHEAD_BYTES = 16
 HOLDOUT_FOLDS = 5
 PERMUTATION_KEY = "epoch 0"
 PSEUDONYM_KEY = "corpus"
+CUT_SALT = "1"
+MISSPELT_EVERY = 97
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +88,34 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes or more that occur elsewhere too."""
     return remove_repeats(documents(spark, tables_dir), length=200)
+
+
+def misspelt(doc_id: str, word: str) -> Column:
+    """``word`` without one of its letters in one of 97 cases, drawn from a hash of document and word."""
+    draw = F.crc32(F.encode(F.concat_ws(":", F.col(doc_id).cast("string"), word), "UTF-8"))
+    place = (draw % F.length(word)).cast("int")
+    cut = F.concat(F.substring(word, F.lit(1), place), F.substring(word, place + 2, F.length(word)))
+    return F.when(draw % MISSPELT_EVERY == 0, cut).otherwise(F.col(word))
+
+
+def variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents, some of which lose a letter first to have known variants."""
+    return spelling_variants(words_of(documents(spark, tables_dir)).select(misspelt("doc_id", "word").alias("word")))
+
+
+def digest(text: str) -> Column:
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, and a digest of the text read back from it."""
+    moved = fill_in_middle(documents(spark, tables_dir), CUT_SALT).withColumn("restored", restore_text(F.col("form"), F.col("output")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"))
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and a digest of the text decoded from them."""
+    encoded = encode_pieces(documents(spark, tables_dir)).withColumn("decoded", decode_pieces(F.col("pieces.ids")))
+    return encoded.select("doc_id", (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("pieces.ids", 256).alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))

@@ -8,6 +8,7 @@ that record leads every piece back to its source.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from reviewlab.llm.storage import map_rows
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
+MAX_BATCH_BYTES = 16 << 20
+
+ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("ends", pa.binary()), ("decoded", pa.string())])
 
 
 class PieceEncoder:
@@ -60,25 +66,28 @@ def load_pieces(model: str = DEFAULT_MODEL) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-    """``docs`` with ``pieces``, a struct of ids and ends, in place of ``text``.
+    """(doc_id, ids, ends, decoded) for every row of ``docs`` (doc_id, text).
 
-    Both are packed as little-endian unsigned 32-bit numbers: the ids, begin
-    and end ids included, and the byte of the text at which each piece ends.
-    A null text counts as empty. Other columns and repeated rows are kept.
+    ``ids``, begin and end ids included, and ``ends``, the byte of the text at
+    which each piece ends, are packed as little-endian unsigned 32-bit numbers.
+    ``decoded`` is the text that the ids stand for. A null text counts as
+    empty, repeated rows are kept, and other columns are ignored.
     """
 
-    @F.arrow_udf("ids binary, ends binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def start() -> Callable[[int | None, str | None], list[tuple]]:
         encoder = load_pieces(model)
-        encoded = [encoder.encode(text.as_py() or "") for text in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([pair[i].astype("<u4").tobytes() for pair in encoded], pa.binary()) for i in (0, 1)], ["ids", "ends"])
 
-    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "pieces")], encode("text").alias("pieces"))
+        def encode(doc_id: int | None, text: str | None) -> list[tuple]:
+            ids, ends = encoder.encode(text or "")
+            return [(doc_id, ids.astype("<u4").tobytes(), ends.astype("<u4").tobytes(), encoder.decode(ids))]
+
+        return encode
+
+    return map_rows(docs.select("doc_id", "text"), start, ENCODED, MAX_BATCH_BYTES)
 
 
 def decode_pieces(ids: Column, model: str = DEFAULT_MODEL) -> Column:
-    """The text that packed ids stand for."""
+    """The text that stored ids stand for."""
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:

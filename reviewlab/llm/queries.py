@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlab.llm.decontamination import find_leaks
 from reviewlab.llm.fill_in_middle import fill_in_middle, restore_text
 from reviewlab.llm.packing import pack_documents
-from reviewlab.llm.pieces import decode_pieces, encode_pieces
+from reviewlab.llm.pieces import encode_pieces
 from reviewlab.llm.pseudonyms import pseudonymise
 from reviewlab.llm.quality import judge_quality
 from reviewlab.llm.repeats import remove_repeats
@@ -116,6 +116,6 @@ def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and a digest of the text decoded from them."""
-    encoded = encode_pieces(documents(spark, tables_dir)).withColumn("decoded", decode_pieces(F.col("pieces.ids")))
-    return encoded.select("doc_id", (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("pieces.ids", 256).alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
+    return encode_pieces(documents(spark, tables_dir)).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        digest("decoded").alias("decoded_sha256"))

@@ -50,17 +50,25 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]], schema: pa.Schema) -> DataFrame:
-    """Call ``start`` once per task and what it returns on the values of each row; it gives the new rows."""
+def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]], schema: pa.Schema,
+             max_bytes: int | None = None) -> DataFrame:
+    """Call ``start`` once per task and what it returns on the values of each row; it gives the new rows.
+
+    With ``max_bytes``, rows with long binary values leave in smaller batches.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows_of, rows = start(), []
+        rows_of, rows, size = start(), [], 0
         for batch in batches:
             for values in zip(*(column.to_pylist() for column in batch.columns)):
-                rows.extend(rows_of(*values))
-                if len(rows) >= ROWS_PER_BATCH:
+                new = rows_of(*values)
+                if max_bytes:
+                    new = list(new)
+                    size += sum(len(value) for row in new for value in row if isinstance(value, bytes))
+                rows.extend(new)
+                if len(rows) >= ROWS_PER_BATCH or max_bytes and size >= max_bytes:
                     yield to_batch(rows, schema)
-                    rows = []
+                    rows, size = [], 0
         yield to_batch(rows, schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))

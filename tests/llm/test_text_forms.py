@@ -123,11 +123,11 @@ def test_long_text_is_cut_in_one_match():
 def test_pieces_round_trip(spark):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     encoded = encode_pieces(texts_table(spark, ODD_TEXTS))
-    rows = {r.doc_id: r for r in encoded.withColumn("text", decode_pieces(F.col("pieces.ids"))).collect()}
+    rows = {r.doc_id: r for r in encoded.withColumn("text", decode_pieces(F.col("ids"))).collect()}
     for i, text in enumerate(ODD_TEXTS):
-        ids = np.frombuffer(rows[i].pieces.ids, "<u4").tolist()
+        ids = np.frombuffer(rows[i].ids, "<u4").tolist()
         assert ids == library.encode(text or "", add_bos=True, add_eos=True)
-        assert rows[i].text == library.decode(ids) and rows[i].n == 1
+        assert rows[i].text == rows[i].decoded == library.decode(ids)
 
 
 def with_character_map(path, rule):

@@ -21,7 +21,7 @@ from reviewlab.llm.repeats import SuffixIndex, remove_repeats
 from reviewlab.llm.sharding import assign_shards
 from reviewlab.llm.simhash import link_close, near_duplicates
 from reviewlab.llm.token_shards import write_training_order
-from reviewlab.llm.tokens import load_encoder
+from reviewlab.llm.tokens import load_encoder, token_ids
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -253,3 +253,16 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     assert kept["personal_data"] >= set(range(1, 21)) and "anna" not in "".join(r["text"] or "" for r in docs.collect())
     packed = {r["doc_id"] for r in corpus_pipeline.run(spark, f"file://{tmp_path}").collect()}
     assert packed >= set(range(1, 21)) and not packed & {100, 102}
+
+
+@pytest.mark.parametrize("run", [" " * 1_200_000, "\n" * 50_000, " \n\u3000\x85" * 5_000, " " * 9_999 + "\x1c" + " " * 20_000])
+def test_long_white_space_has_the_ids_of_the_published_tokenizer(run):
+    encoder = load_encoder()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in (run, f"a{run}", f"é{run}b", f"{run}<|endoftext|> x"):
+        assert token_ids(encoder, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_packing_takes_a_text_of_spaces(spark):
+    packed = pack_documents(documents(spark, [(1, " " * 2_000_000), (2, "short")]), capacity=1024)
+    assert packed.where("doc_id = 1").selectExpr("sum(length)").first()[0] == 2_000_001

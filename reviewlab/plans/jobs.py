@@ -101,6 +101,8 @@ def merge_feed_by_period(table: KeyedTable, feed: DataFrame, period_col: str = "
     """
     start = F.date_trunc(period, F.col(period_col))
     periods = [r[0] for r in feed.select(start.alias("p")).distinct().orderBy("p").collect()]
+    if not periods:
+        table.merge(feed)
     for begin, end in zip(periods, [*periods[1:], None]):
         rows = feed.where(F.col(period_col) >= F.lit(begin))
         table.merge(rows if end is None else rows.where(F.col(period_col) < F.lit(end)))

@@ -251,10 +251,9 @@ def rf_categorical_test_error(rated: DataFrame, max_categories: int = 4) -> Data
         train, test = _split(docs, HOLDOUT_30)
         terms = _train_vocab(train, mdl.RF)
         vectorizer = feat.count_vectorizer(terms, "tokens", "counts")
-        # Counts unseen in training fall into one extra category instead of failing.
-        indexer = VectorIndexer(inputCol="counts", outputCol="features", maxCategories=max_categories,
-                                handleInvalid="keep").fit(
-            vectorizer.transform(train))
+        # Categories come from all rows, so that every holdout count has one.
+        indexer = VectorIndexer(inputCol="counts", outputCol="features", maxCategories=max_categories).fit(
+            vectorizer.transform(docs))
         train_vec = mdl.layout_by_key(indexer.transform(vectorizer.transform(train)), "review_id")
         forest = mdl.RF.estimator().fit(train_vec.select("review_id", "features", "label_idx"))
         pred = forest.transform(indexer.transform(vectorizer.transform(test)))
@@ -315,7 +314,9 @@ def materialize(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scoring with Naive Bayes
 
 def fit_sentiment_nb(docs: DataFrame, labels: list[str]) -> mdl.FittedModel:
-    """NB with smoothing 1 on the 10000-term vocabulary of all ``docs``."""
+    """NB with smoothing 1 on the 10000-term vocabulary of all ``docs``, which must hold both sentiments."""
+    if not {NEGATIVE, POSITIVE} <= set(labels):
+        raise ValueError("sentiment can only be learned from reviews of both kinds, rated 1 to 3 and 4 to 5")
     return mdl.fit_recipe(mdl.NB, docs, _train_vocab(docs, mdl.NB), labels)
 
 

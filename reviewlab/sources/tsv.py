@@ -55,7 +55,7 @@ def parse_tsv_lines(lines: DataFrame, schema: str = LABELED_SCHEMA, line_col: st
 
 
 def _parse_fields(lines: DataFrame, line: Column, schema: str) -> DataFrame:
-    staged = lines.withColumn("__line", F.regexp_replace(line, "\r\\z", "")).where(~F.col("__line").rlike("^[\\x00-\\x20]*$"))
+    staged = lines.withColumn("__line", F.regexp_replace(line, "\r\\z", "")).where(~F.col("__line").rlike("^[\\x00-\\x20]*\\z"))
     return staged.withColumn("__fields", F.from_csv(F.col("__line"), schema, {"sep": "\t"}))
 
 

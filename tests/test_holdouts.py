@@ -78,6 +78,17 @@ def test_forest_with_categories(spark, feed):
     assert row["n_test"] == len(pairs) and row["test_error"] == pytest.approx(sum(t != p for t, p in pairs) / len(pairs))
 
 
+def test_categories_cover_counts_that_only_the_holdout_has(spark, tmp_path):
+    """Five different counts, one of them held out only, make a number of "great"; four would make categories."""
+    rows = []
+    for i in range(400):
+        held, good = split_bucket(i) >= 7, i % 2
+        times = (9 if held else 2 + i // 2 % 2) if good else i // 2 % 2
+        rows.append((i, 1, 1, "5" if good else "1", "great " * times + "food", DAY, DAY))
+    spark.createDataFrame(rows, COLUMNS.format("rating string, ")).write.parquet(f"file://{tmp_path}/rated_reviews.parquet")
+    assert mt.rf_categorical_holdout(spark, f"file://{tmp_path}").first()["test_error"] == 0
+
+
 def test_iteration_search_prefers_the_smallest_of_equals(spark, feed):
     rows = {r["max_iter"]: r for r in mt.lr_iteration_search(spark, feed).collect()}
     assert [i for i, r in rows.items() if r["selected"]] == [10] and set(rows) == {10, 15, 20}

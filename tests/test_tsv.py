@@ -18,6 +18,14 @@ def test_carriage_return_inside_a_line_is_text(spark, tmp_path):
     assert [tuple(r) for r in tsv.read_labeled_tsv(spark, str(tmp_path)).collect()] == [("5", "good\rfood"), ("1", "bad")]
 
 
+def test_line_of_other_space_characters_is_text(spark, tmp_path):
+    lines = ["\u0085", "\u2028", " \t\x1f", "5\tgood\u0085"]
+    (tmp_path / "a.tsv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    assert [tuple(r) for r in tsv.read_labeled_tsv(spark, str(tmp_path)).collect()] == [
+        ("\u0085", None), ("\u2028", None), ("5", "good\u0085")]
+    assert [r["text"] for r in tsv.read_unlabeled_tsv(spark, str(tmp_path)).collect()][:2] == lines[:2]
+
+
 def test_line_parser_agrees_with_file_reader(spark, tmp_path):
     lines = ["﻿rating\ttext", "5\tok", "1\t", "", "\t", "2\t\"a\tb\"", "3\tx\ty", "4", "cont line",
              " 5\tpadded"]

@@ -3,6 +3,7 @@
 import os
 
 from reviewlab.operators.upsert import KeyedTable
+from reviewlab.plans.jobs import merge_feed_by_period
 
 ROWS = "id long, seen long, text string"
 
@@ -27,3 +28,9 @@ def test_merges_append_and_the_latest_version_wins(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == want
     assert before.items() <= files(tmp_path).items()
     assert sorted(map(tuple, table.compact(str(tmp_path / "new")).versions().collect())) == want
+
+
+def test_empty_feed_gives_an_empty_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "id", "seen")
+    merge_feed_by_period(table, spark.createDataFrame([], "id long, seen timestamp, text string"), "seen")
+    assert table.read().columns == ["id", "seen", "text"] and table.read().count() == 0

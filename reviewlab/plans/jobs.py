@@ -19,6 +19,7 @@ from reviewlab.functions.ratings import binarize_rating, is_valid_rating
 from reviewlab.functions.splits import text_bucket
 from reviewlab.operators import features as feat
 from reviewlab.operators import models as mdl
+from reviewlab.operators.new_rows import rows_with_new_keys
 from reviewlab.operators.upsert import KeyedTable
 from reviewlab.plans import recipes as rc
 from reviewlab.session import move, new_run_dir, path_exists, publish, published, spread
@@ -190,7 +191,7 @@ class IncrementalScorer:
         fitted = self.model(rated)
         todo = unrated.select("review_id", "text", "crawled_at")
         if published(self.spark, self.table_path):
-            todo = todo.join(self.read().select("review_id"), "review_id", "left_anti")
+            todo = rows_with_new_keys(todo, self.read(), "review_id")
         scored = rc.score_with_nb(fitted, rv.with_tokens(rv.latest_per_key(todo)), ["review_id"]).select(
             "review_id", "predicted_label", "margin")
         batch = f"{self.table_path}/batch={uuid.uuid4().hex}"

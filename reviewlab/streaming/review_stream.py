@@ -8,6 +8,9 @@ changes nothing. No watermark is used: a late row is never dropped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +20,8 @@ from reviewlab.operators.upsert import KeyedTable
 from reviewlab.plans.recipes import score_with_nb
 from reviewlab.sources import reviews as rv
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def read_feed_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder read as a stream, files taken in arrival (modification time) order."""
@@ -53,21 +58,36 @@ def score_unrated_stream(stream: DataFrame, model: FittedModel, sink_path: str,
                          checkpoint_path: str) -> StreamingQuery:
     """Score each newly seen unrated review once and add it to a sink keyed by ``review_id``.
 
-    Re-delivered copies, however late, are recognised by the ids in the sink,
-    so the stream keeps no state. The model is fitted before it starts.
+    Re-delivered copies, however late, are recognised by the ids in the
+    stream's state, so a batch costs what it holds and reads no history. The
+    state lies in RocksDB and outgrows no executor's memory. The model is
+    fitted before the stream starts.
     """
     spark = stream.sparkSession
     sink = KeyedTable(spark, sink_path, "review_id", "posted_at")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        if sink.exists():
-            batch = batch.join(sink.versions().select("review_id"), "review_id", "left_anti")
-        unique = batch.dropDuplicates(["review_id"])
-        sink.merge(score_with_nb(model, rv.with_tokens(unique), ["review_id", "posted_at"]).select(
+        sink.merge(score_with_nb(model, rv.with_tokens(batch), ["review_id", "posted_at"]).select(
             "review_id", "posted_at", "predicted_label", "margin"))
 
-    return (stream.select("review_id", "posted_at", "text").writeStream.foreachBatch(score_batch)
-            .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    unique = stream.select("review_id", "posted_at", "text").dropDuplicates(["review_id"])
+    with rocksdb_state(spark):
+        return (unique.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint_path)
+                .trigger(availableNow=True).start())
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def quarantined_versions(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -49,7 +49,7 @@ def decode_labels(labels: list[str], index_col: str | Column = "prediction") ->
     return expr
 
 
-def _term_rows(docs: DataFrame, tokens_col: str, group_cols: list[str]) -> DataFrame:
+def term_rows(docs: DataFrame, tokens_col: str, group_cols: list[str]) -> DataFrame:
     """One row per token occurrence and one per distinct token of each document, from one pass."""
     g = [F.col(c) for c in group_cols]
     tokens = F.col(tokens_col)
@@ -68,7 +68,7 @@ def term_stats(docs: DataFrame, tokens_col: str = "tokens", group_cols: list[str
     occurs in every document costs one row per map task, not one per token.
     """
     group_cols = group_cols or []
-    rows = _term_rows(docs, tokens_col, group_cols)
+    rows = term_rows(docs, tokens_col, group_cols)
     return rows.groupBy(*group_cols, "term").agg(
         F.sum("doc").cast("bigint").alias("doc_freq"), F.sum("occ").cast("bigint").alias("total_count"))
 

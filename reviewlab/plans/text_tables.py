@@ -15,6 +15,7 @@ from reviewlab.functions.ratings import binarize_rating
 from reviewlab.functions.splits import hash_bucket, text_bucket
 from reviewlab.functions.stopwords import merge_stop_lists, remove_stop_words, supplementary_words
 from reviewlab.operators import features as feat
+from reviewlab.operators.frequent_terms import frequent_term_stats
 from reviewlab.operators.models import LR, RF
 from reviewlab.sources import reviews as rv
 from reviewlab.sources import tables as tb
@@ -101,15 +102,16 @@ def label_indexes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recipe_vocabularies(spark: SparkSession, base: str) -> DataFrame:
-    """Both vocabulary settings from one set of term statistics."""
-    docs = _training_rows(spark, base)
-    stats = feat.term_stats(docs).persist()
+    """Both vocabulary settings from one set of statistics of frequent terms."""
+    docs = _training_rows(spark, base).persist()
+    stats = frequent_term_stats(docs, [(LR.vocab_size, LR.min_df), (RF.vocab_size, RF.min_df)])
     try:
         lr_nb = feat.top_terms(stats, LR.vocab_size, LR.min_df).select(F.lit("lr_nb").alias("setting"), "*")
         rf = feat.top_terms(stats, RF.vocab_size, RF.min_df).select(F.lit("rf").alias("setting"), "*")
         return lr_nb.unionByName(rf).checkpoint(eager=True)
     finally:
         stats.unpersist()
+        docs.unpersist()
 
 
 def vocabulary_counts(spark: SparkSession, base: str) -> DataFrame:

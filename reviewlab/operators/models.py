@@ -136,6 +136,8 @@ class CVResult:
     training_score: float | None
     model: FittedModel
     n_rows: int
+    #: (key, label_idx, prediction): each row judged by the model of its own fold, which never saw it.
+    predictions: DataFrame | None = None
 
 
 def _mean(values) -> float | None:
@@ -195,18 +197,19 @@ def cross_validate(docs: DataFrame, recipe: Recipe, labels: list[str], n_folds:
         if base is not docs:
             base.unpersist()
     fold_models, refit = fitted[:-1], fitted[-1]
-    allp = refit.transform(docs).select(F.lit(-1).alias("__fold"), "label_idx", "prediction")
+    allp = refit.transform(docs).select(key, F.lit(-1).alias("__fold"), "label_idx", "prediction")
     for f, m in zip(fold_ids, fold_models):
         if m is not None:
             part = m.transform(docs.where(F.col(fold_col) == f))
-            allp = allp.unionByName(part.select(F.lit(f).alias("__fold"), "label_idx", "prediction"))
+            allp = allp.unionByName(part.select(key, F.lit(f).alias("__fold"), "label_idx", "prediction"))
     counts = met.grouped_counts(allp, "__fold", "label_idx", "prediction")
     folds = []
     for f in fold_ids:
         score = met.balanced_accuracy(counts.get(f, {}), label_values) if sizes.get(f, 0) else None
         folds.append((f, n_rows - sizes.get(f, 0), sizes.get(f, 0), score))
     training = met.balanced_accuracy(counts.get(-1, {}), label_values)
-    return CVResult(recipe.name, folds, _mean(s for *_, s in folds), training, refit, n_rows)
+    predictions = allp.where(F.col("__fold") >= 0).select(key, "label_idx", "prediction")
+    return CVResult(recipe.name, folds, _mean(s for *_, s in folds), training, refit, n_rows, predictions)
 
 
 def _nb_cross_validate(docs: DataFrame, labels: list[str], fold_ids: list[int], sizes: dict[int, int],
@@ -219,16 +222,17 @@ def _nb_cross_validate(docs: DataFrame, labels: list[str], fold_ids: list[int],
     def scores():
         table, priors = nbf.fold_parameters(docs, vocabs, n_labels, fold_col=fold_col)
         preds = nbf.fold_predictions(docs, table, priors, n_labels, key, fold_col)
-        return met.grouped_counts(preds, "fold", "true_label", "prediction")
+        return met.grouped_counts(preds, "fold", "true_label", "prediction"), preds
 
-    counts, refit = run_parallel(
+    (counts, preds), refit = run_parallel(
         [scores, lambda: fit_recipe(NB, docs, vocabs.get(feat.ALL_ROWS, []), labels, key)], parallelism)
     folds = []
     for f in fold_ids:
         score = met.balanced_accuracy(counts.get(f, {}), label_values) if sizes.get(f, 0) else None
         folds.append((f, n_rows - sizes.get(f, 0), sizes.get(f, 0), score))
     training = met.balanced_accuracy(counts.get(feat.ALL_ROWS, {}), label_values)
-    return CVResult(NB.name, folds, _mean(s for *_, s in folds), training, refit, n_rows)
+    predictions = preds.where(F.col("fold") != feat.ALL_ROWS).select(key, F.col("true_label").alias("label_idx"), "prediction")
+    return CVResult(NB.name, folds, _mean(s for *_, s in folds), training, refit, n_rows, predictions)
 
 
 def persist(df: DataFrame) -> DataFrame:

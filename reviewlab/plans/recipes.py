@@ -335,10 +335,14 @@ def nb_margin_columns(fitted: mdl.FittedModel) -> list:
 
 
 def score_with_nb(fitted: mdl.FittedModel, prepared: DataFrame, keep: list[str]) -> DataFrame:
-    """Score prepared rows (with ``tokens``), keeping ``keep`` columns, one output row per input row."""
-    scored = fitted.transform(prepared)
+    """Score prepared rows (with ``tokens``), keeping ``keep`` columns, one output row per input row.
+
+    The row is packed and unpacked once it is scored: a later filter on the
+    result would otherwise be moved below and score each row a second time.
+    """
     margin, predicted = nb_margin_columns(fitted)
-    return scored.select(*keep, margin).withColumn("predicted_label", predicted)
+    scored = fitted.transform(prepared).select(F.inline(F.array(F.struct(*keep, margin))))
+    return scored.withColumn("predicted_label", predicted)
 
 
 def score_unrated(rated: DataFrame, unrated: DataFrame) -> DataFrame:

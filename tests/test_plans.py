@@ -3,6 +3,7 @@
 import datetime as dt
 
 from reviewlab.operators import features as feat
+from reviewlab.plans import recipes as rc
 from reviewlab.plans import text_tables as tt
 from reviewlab.sources import reviews as rv
 from reviewlab.sources import tables as tb
@@ -50,3 +51,11 @@ def test_a_review_delivered_many_times(spark):
         (1, 1): "superseded", (1, 2): "accepted"}
     current = {r["review_id"]: r["text"] for r in rv.current_reviews(feed).collect()}
     assert len(current) == 49 and current[1] == "edited"
+
+
+def test_filtered_predictions_are_scored_once(spark, small):
+    rated, unrated = tb.rated_reviews(spark, small), tb.unrated_reviews(spark, small)
+    for df in (rc.negative_reviews(rated, unrated), rc.top_confident(rated, unrated)):
+        steps = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("Generate inline" in step for step in steps)
+        assert not any("Filter" in step and "UDF(" in step for step in steps)

@@ -29,6 +29,9 @@ SEED_WORDS = 6
 #: The most masks for passages of one length.
 MOST_MASKS = 16
 
+#: A stretch of text with many hits is cut into pieces whose hits begin within this many times ``reach`` words.
+PIECE_REACHES = 8
+
 #: Size of the filter of benchmark seeds that every task holds: 2 MB.
 FILTER_BITS = 24
 
@@ -116,7 +119,10 @@ def passes(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def candidate_passages(docs: DataFrame, masks: list[str], table: np.ndarray, reach: int) -> DataFrame:
-    """The stretches of each document, ``reach`` words to either side, whose seeds pass the filter."""
+    """The stretches of each document, ``reach`` words to either side, whose seeds pass the filter.
+
+    Their length is bounded, so a text that repeats an item costs no more than its length.
+    """
 
     def start() -> Callable[[int | None, str | None], Iterator[tuple]]:
         def passages(doc_id: int | None, text: str | None) -> Iterator[tuple]:
@@ -126,7 +132,8 @@ def candidate_passages(docs: DataFrame, masks: list[str], table: np.ndarray, rea
                 seeds = spaced_seeds(words, mask)
                 hit[:len(seeds)] |= passes(table, seeds)
             places = np.flatnonzero(hit)
-            for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1) if len(places) else ():
+            apart = (np.diff(places) > 2 * reach) | (np.diff(places // (PIECE_REACHES * reach)) > 0)
+            for group in np.split(places, np.flatnonzero(apart) + 1) if len(places) else ():
                 first, end = max(0, group[0] - reach), group[-1] + reach
                 yield doc_id, int(first), words[first:end].view(np.int64).tolist()
 

@@ -9,7 +9,7 @@ from reviewlab.llm.decontamination import find_leaks
 from reviewlab.llm.fill_in_middle import fill_in_middle, restore_text
 from reviewlab.llm.packing import pack_documents
 from reviewlab.llm.pieces import encode_pieces
-from reviewlab.llm.pseudonyms import pseudonymise
+from reviewlab.llm.pseudonyms import pseudonymise, secret_key
 from reviewlab.llm.quality import judge_quality
 from reviewlab.llm.repeats import remove_repeats
 from reviewlab.llm.sharding import assign_shards
@@ -23,7 +23,6 @@ from reviewlab.sources.tables import read_table
 ROW_OVERHEAD_BYTES = 16
 HOLDOUT_FOLDS = 5
 PERMUTATION_KEY = "epoch 0"
-PSEUDONYM_KEY = "corpus"
 CUT_SALT = "1"
 MISSPELT_EVERY = 97
 
@@ -66,7 +65,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with pseudonyms for personal values."""
-    return pseudonymise(documents(spark, tables_dir), PSEUDONYM_KEY)
+    return pseudonymise(documents(spark, tables_dir), secret_key())
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

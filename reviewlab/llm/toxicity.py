@@ -9,9 +9,11 @@ often labelled toxic texts hold them; a few harmless phrases are exempt.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -85,7 +87,9 @@ def matched_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
         else:
             word = folded[start:folded.index(" ", start + 1)]
             words[start] = max((weight, word), words.get(start, (0.0, "")))
-    return sum(w for w, _ in {found for start, found in words.items() if not any(a <= start < b for a, b in exempt)})
+    exempt.sort()
+    begins, ends = [a for a, _ in exempt], [0, *accumulate((b for _, b in exempt), max)]
+    return sum(w for w, _ in {found for start, found in words.items() if ends[bisect_right(begins, start)] <= start})
 
 
 def word_beginnings(folded: str, shortest: int, longest: int) -> set[str]:

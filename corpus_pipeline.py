@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from reviewlab.llm.decontamination import find_leaks
 from reviewlab.llm.packing import pack_documents
-from reviewlab.llm.pseudonyms import pseudonymise
+from reviewlab.llm.pseudonyms import pseudonymise, secret_key
 from reviewlab.llm.simhash import near_duplicates
 from reviewlab.llm.storage import stored
 from reviewlab.llm.toxicity import fit_toxicity
 from reviewlab.sources.tables import read_table
 
-PSEUDONYM_KEY = "corpus"
-
 
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ``_row``, equal for equal rows only, so that missing or repeated ids mislead no stage."""
@@ -43,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms for personal values; n_chars follows the new text."""
-    replaced = pseudonymise(docs, PSEUDONYM_KEY)
+    replaced = pseudonymise(docs, secret_key())
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         replaced = replaced.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))

@@ -64,3 +64,28 @@ def test_files_with_repeated_rows_score_every_row(spark, tmp_path, monkeypatch):
     with pytest.raises(FileExistsError):
         jobs.classify_files(spark, str(tmp_path / "rated.tsv"), str(tmp_path / "unrated.tsv"), str(tmp_path / "out"))
     assert len(compared) == 1
+
+
+@pytest.mark.parametrize("recipe", [mdl.LR, mdl.RF])
+def test_a_search_counts_terms_once_for_all_fits(spark, monkeypatch, recipe):
+    docs = mdl.with_label_index(_docs(spark), ["1", "0"]).persist()
+    vocabs = feat.fold_vocabulary_lists(docs, 4, 5, 3)
+    vocabs[1] = ["awful", "staff"]  # a fold with terms and an order of its own
+    alone = mdl.fit_recipe(recipe, docs.where("bucket % 3 <> 1"), vocabs[1], ["1", "0"]).transform(docs.where("bucket % 3 = 1"))
+    expected = {r["review_id"]: r["prediction"] for r in alone.collect()}
+    made, vectorizer = [], feat.count_vectorizer
+    monkeypatch.setattr(feat, "count_vectorizer", lambda *a: made.append(a) or vectorizer(*a))
+    found = mdl.cross_validate(docs, recipe, ["1", "0"], 3, vocabs=vocabs, keep_predictions=True)
+    assert len(made) == 1
+    predictions = {r["review_id"]: r["prediction"] for r in found.predictions.collect()}
+    assert len(predictions) == 70 and {key: predictions[key] for key in expected} == expected
+    docs.unpersist()
+
+
+def test_naive_bayes_settings_need_one_fit_each(spark, monkeypatch):
+    docs = mdl.with_label_index(_docs(spark), ["1", "0"]).persist()
+    fits, fit = [], mdl.fit_recipe
+    monkeypatch.setattr(mdl, "fit_recipe", lambda *a, **k: fits.append(a) or fit(*a, **k))
+    found = mdl.cross_validate(docs, mdl.variant(mdl.NB, smoothing=0.1), ["1", "0"], 3)
+    assert len(fits) == 1 and found.model.model.getSmoothing() == 0.1 and found.cv_score == 1.0
+    docs.unpersist()

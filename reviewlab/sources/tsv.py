@@ -9,11 +9,16 @@ empty field is null.
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.functions.ratings import is_valid_rating
 from reviewlab.functions.text import collapse_whitespace
+from reviewlab.session import move, path_exists
 
 LABELED_SCHEMA = "rating string, text string"
 UNLABELED_SCHEMA = "text string"
@@ -95,20 +100,56 @@ def write_predictions_tsv(predictions: DataFrame, path: str, single_file: bool =
     With ``collapse`` the text is whitespace-collapsed so every review stays
     on one line; otherwise fields holding tabs or quotes are quoted. An empty
     or null text is written as an empty field. With ``single_file`` (the
-    original output format) the scored rows are shuffled to one writer task,
-    which streams them to a single part file; scoring itself stays parallel.
-    Without it each partition writes its own part file.
+    original output format) the folder holds one part file, otherwise one
+    for each partition.
     """
     text = collapse_whitespace(text_col) if collapse else F.col(text_col)
     out = predictions.select(text.alias("text"), F.col(label_col).alias("predicted_label"))
-    if single_file:
-        out = out.repartition(1)
+    hadoop_path = out.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(out.sparkSession._jsc.hadoopConfiguration())
+    if single_file and fs.getScheme() == "file" and not path_exists(out.sparkSession, path):
+        _write_joined(out, fs, fs.makeQualified(hadoop_path))
+    else:
+        # Other file systems cannot be written at several places of a file, so one task writes it.
+        _write_lines(out.repartition(1) if single_file else out, path)
+
+
+def _write_lines(out: DataFrame, path: str) -> None:
     (out.write.mode("errorifexists").option("sep", "\t").option("header", "false")
      .option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
+def _write_joined(out: DataFrame, fs, path) -> None:
+    """Write one part file in a shared folder with many tasks.
+
+    Each partition is written by itself first. Then each part is copied to its
+    place in the one file, so no task reads or writes all lines. The folder
+    appears under its name once the file is whole.
+    """
+    spark, jvm = out.sparkSession, out.sparkSession._jvm
+    aside = f"{path.getParent().toString().rstrip('/')}/_unfinished_{path.getName()}_{uuid.uuid4().hex}"
+    _write_lines(out, f"{aside}/parts")
+    joined = jvm.org.apache.hadoop.fs.Path(f"{aside}/joined")
+    fs.mkdirs(joined)
+    target = f"{joined.toUri().getPath()}/part-00000-{uuid.uuid4().hex}.csv"
+    places, begin = [], 0
+    for part in sorted(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{aside}/parts/part-*")), key=lambda p: p.getPath().getName()):
+        places.append((part.getPath().toUri().getPath(), begin))
+        begin += part.getLen()
+
+    def copy(place: tuple[str, int]) -> None:
+        source, start = place
+        with open(source, "rb") as lines, os.fdopen(os.open(target, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as whole:
+            whole.seek(start)
+            shutil.copyfileobj(lines, whole, 1 << 20)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    move(spark, joined.toString(), path.toString())
+    fs.delete(jvm.org.apache.hadoop.fs.Path(aside), True)
+
+
 def read_predictions_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a predictions folder back with the rules of ``read_labeled_tsv``."""
     return spark.read.options(**TSV_OPTIONS).schema(PREDICTIONS_SCHEMA).csv(path)

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from reviewlab.sources import tsv
 
 
@@ -58,3 +60,12 @@ def test_predictions_file_round_trip(spark, tmp_path):
         raise AssertionError("writing over an existing folder must fail")
     except Exception as e:
         assert "already exists" in str(e).lower() or "path" in str(e).lower()
+
+
+def test_one_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    df = spark.range(0, 1000, 1, 4).selectExpr("concat('review ', id) AS text", "'1' AS predicted_label")
+    monkeypatch.setattr(type(df), "repartition", lambda *a: pytest.fail("all lines go through one task"))
+    tsv.write_predictions_tsv(df, str(tmp_path / "pred"))
+    assert [p.name for p in tmp_path.iterdir()] == ["pred"]
+    (part,) = (tmp_path / "pred").glob("part-*")
+    assert part.read_text().splitlines() == [f"review {i}\t1" for i in range(1000)]

@@ -6,18 +6,22 @@ how often both words meet, against how often each stands in such a place at all.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A larger ratio arises by chance in less than one of a thousand pairs.
-LEAST_SCORE = 10.83
+from reviewlab.operators.token_counts import flat_tokens, sequence_counts
 
+# These functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def neighbour_pairs(words: str) -> Column:
-    """Structs (first_term, second_term) of each word and the next one."""
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    both = F.arrays_zip(F.slice(words, F.lit(1), F.size(following)).alias("first_term"), following.alias("second_term"))
-    return F.transform(both, lambda p: F.struct(p["first_term"].alias("first_term"), p["second_term"].alias("second_term")))
+#: A larger ratio arises by chance in less than one of a thousand pairs.
+LEAST_SCORE = 10.83
 
 
 def collocations(docs: DataFrame, min_docs: int = 5, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -26,11 +30,7 @@ def collocations(docs: DataFrame, min_docs: int = 5, least_score: float = LEAST_
     One pass gathers pairs, combined before the shuffle. The totals of first
     and second words come from the pair table, not from the texts.
     """
-    pairs = neighbour_pairs("words")
-    rows = F.concat(F.transform(pairs, lambda p: F.struct(p.alias("pair"), F.lit(1).alias("n"), F.lit(0).alias("docs"))),
-                    F.transform(F.array_distinct(pairs), lambda p: F.struct(p.alias("pair"), F.lit(0).alias("n"), F.lit(1).alias("docs"))))
-    table = docs.select(F.explode(rows).alias("r")).groupBy("r.pair.first_term", "r.pair.second_term").agg(
-        F.sum("r.docs").alias("doc_freq"), F.sum("r.n").alias("pair_count")).persist()
+    table = sequence_counts(docs, "words", [], ["first_term", "second_term"]).withColumnRenamed("total_count", "pair_count").persist()
     try:
         total = table.agg(F.sum("pair_count")).first()[0] or 0
         firsts = table.groupBy("first_term").agg(F.sum("pair_count").alias("n_first"))
@@ -55,10 +55,22 @@ def likelihood_ratio(both: str, first: str, second: str, total: int) -> Column:
 def with_phrases(docs: DataFrame, phrases: DataFrame, key: str) -> DataFrame:
     """``docs`` (key, words, tokens) with a token more for each place where one of ``phrases`` stands in its words.
 
-    Such a token is the two words with a space between them.
+    Such a token is the two words with a space between them. All of
+    ``phrases`` go to every task, so pass only those that can matter, such as
+    the most frequent ones. Rows stay where they are, and ``key`` may repeat.
     """
-    places = docs.select(key, F.explode(neighbour_pairs("words")).alias("pair")).select(key, "pair.*")
-    hits = places.join(phrases.select("first_term", "second_term"), ["first_term", "second_term"]).groupBy(key).agg(
-        F.collect_list(F.concat_ws(" ", "first_term", "second_term")).alias("phrases"))
-    added = F.concat("tokens", F.coalesce("phrases", F.array().cast("array<string>")))
-    return docs.join(hits, key, "left").withColumn("tokens", added).drop("phrases")
+    known = phrases.select(F.concat_ws(" ", "first_term", "second_term").alias("phrase")).toArrow()["phrase"].combine_chunks()
+
+    def find(words: pa.Array) -> pa.Array:
+        return phrase_places(*flat_tokens(words), len(words), known)
+
+    added = F.arrow_udf(find, "array<string>")("words")
+    return docs.withColumn("tokens", F.concat("tokens", added))
+
+
+def phrase_places(rows: np.ndarray, words: pa.Array, n_rows: int, known: pa.Array) -> pa.Array:
+    """For each row, the ``known`` phrases among its words, in order and with repeats."""
+    places = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type))
+    found = pc.is_in(places, value_set=known.cast(words.type)).to_numpy(zero_copy_only=False) & (rows[:-1] == rows[1:])
+    ends = np.cumsum(np.bincount(rows[:-1][found], minlength=n_rows))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), places.filter(pa.array(found)))

@@ -38,12 +38,18 @@ def phrase_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     with rc.training_set(tb.rated_reviews(spark, tables_dir), keep_text=True) as (docs, labels):
         docs = with_words(docs)
-        phrases = collocations(docs.where(~F.col("bucket").isin(rc.HOLDOUT_10)))
+        phrases = possible_terms(collocations(docs.where(~F.col("bucket").isin(rc.HOLDOUT_10))), mdl.NB)
         rows = [("terms", *holdout_score(docs, labels)),
                 ("terms_and_phrases", *holdout_score(with_phrases(docs, phrases, "review_id"), labels))]
     return small_table(spark, rows, GAIN)
 
 
+def possible_terms(phrases: DataFrame, recipe: mdl.Recipe) -> DataFrame:
+    """The phrases that can enter the recipe's vocabulary: others are rarer than as many phrases as it holds terms."""
+    return phrases.where(F.col("doc_freq") >= recipe.min_df).orderBy(
+        F.desc("pair_count"), F.concat_ws(" ", "first_term", "second_term")).limit(recipe.vocab_size)
+
+
 def holdout_score(docs: DataFrame, labels: list[str]) -> tuple[int, int, float | None]:
     """Terms and phrases in the vocabulary, and the balanced accuracy on the held-out tenth."""
     docs = mdl.persist(docs.select("review_id", "tokens", "label", "label_idx", "bucket"))

@@ -49,6 +49,16 @@ def test_each_place_of_a_phrase_adds_a_token(spark):
         1: ["good", "good", "not good", "not good"], 2: ["good"], 3: []}
 
 
+def test_phrases_are_added_where_a_row_stands(spark):
+    """Equal keys keep their own phrases, and no row is shuffled for them."""
+    docs = spark.createDataFrame([(1, ["not", "good"], ["good"]), (1, ["so"], []), (2, None, ["x"])],
+                                 "review_id long, words array<string>, tokens array<string>")
+    known = spark.createDataFrame([("not", "good")], "first_term string, second_term string")
+    found = with_phrases(docs, known, "review_id")
+    assert sorted(r["tokens"] for r in found.collect()) == [[], ["good", "not good"], ["x"]]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_phrase_gain(spark, small):
     plain, more = phrases.phrase_gain(spark, small).collect()
     assert plain["features"] == "terms" and plain["n_phrases"] == 0

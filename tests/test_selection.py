@@ -89,3 +89,17 @@ def test_naive_bayes_settings_need_one_fit_each(spark, monkeypatch):
     found = mdl.cross_validate(docs, mdl.variant(mdl.NB, smoothing=0.1), ["1", "0"], 3)
     assert len(fits) == 1 and found.model.model.getSmoothing() == 0.1 and found.cv_score == 1.0
     docs.unpersist()
+
+
+def test_searches_that_run_together_share_the_room_for_rows(spark, monkeypatch):
+    docs = mdl.with_label_index(_docs(spark), ["1", "0"])
+    monkeypatch.setattr(mdl, "ROWS_IN_FITS", 4 * 70)  # room for four fits of these 70 rows
+    fits = []
+
+    def search(docs, recipe, *_, parallelism=None, **__):
+        fits.append(parallelism or mdl.fits_at_once(70))
+        return mdl.CVResult(recipe.name, [], 0.5, 0.5, None, 70)
+
+    monkeypatch.setattr(mdl, "cross_validate", search)
+    rc.compare_recipes(docs, ["1", "0"], 3)
+    assert len(fits) == 3 and sum(fits) <= 4

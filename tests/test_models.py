@@ -66,6 +66,21 @@ def test_dataframe_naive_bayes_cv_equals_spark_ml_fits(spark, medium):
         assert abs(priors[(-1, 0)] - pi[0]) < 1e-12 and abs(priors[(-1, 1)] - pi[1]) < 1e-12
 
 
+def test_naive_bayes_folds_score_documents_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, ["good", "good", "new"], 0.0, 0), (2, ["bad", None], 1.0, 1), (3, [], 0.0, 1), (3, None, 1.0, 0)],
+                                 "review_id long, tokens array<string>, label_idx double, bucket int")
+    vocabs = {-1: ["good", "bad"], 0: ["bad"], 1: ["good"]}
+    scores = nbf.fold_scores(docs, *nbf.fold_parameters(docs, vocabs, 2), 2)
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r["review_id"], r["true_label"], r["fold"], r["label"], round(float(np.exp(r["score"])), 6)) for r in scores.collect())
+    half = [(label, 0.5) for label in (0, 1)]
+    # Fold 0 learned from rows 2 and 3, fold 1 from the others; each has one term, whose likelihood is 1.
+    assert found == sorted(
+        [(1, 0.0, 0, c, p) for c, p in half] + [(1, 0.0, -1, 0, round(0.5 * (3 / 4) ** 2, 6)), (1, 0.0, -1, 1, round(0.5 * (1 / 3) ** 2, 6))]
+        + [(2, 1.0, 1, c, p) for c, p in half] + [(2, 1.0, -1, 0, round(0.5 * 1 / 4, 6)), (2, 1.0, -1, 1, round(0.5 * 2 / 3, 6))]
+        + [(3, 0.0, f, c, p) for f in (1, -1) for c, p in half] + [(3, 1.0, f, c, p) for f in (0, -1) for c, p in half])
+
+
 def test_forest_depends_on_neither_partitioning_nor_session(spark, medium):
     from reviewlab.plans import recipes as rc
     from reviewlab.sources import tables as tb
